@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB statements over the same Parquet tables."""
 
 import datetime
+from collections import Counter
 import math
 import os
 
@@ -63,6 +64,8 @@ def assert_matches(df, data_dir: str, sql: str, ordered: bool = False, float_tol
     if ordered:
         assert got == want
     else:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
-        assert same_multiset(got, want), f"missing {missing} extra {extra}"
+        g, w = Counter(got), Counter(want)
+        if g != w:
+            missing = list((w - g).elements())[:5]
+            extra = list((g - w).elements())[:5]
+            raise AssertionError(f"missing {missing} extra {extra}")

@@ -12,7 +12,8 @@ Run one from the command line with ``python -m tillflow <query> <data_dir>``.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.config import fresh_dir
-from tillflow.plans import reports
+from tillflow.plans import calendar, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
+from tillflow.plans import products as product_plans
 from tillflow.operators.reconcile import reconcile
 from tillflow.schema import REVENUE_REPORT_SCHEMA, SHOP_REPORT_SCHEMA, UNITS_REPORT_SCHEMA
 from tillflow.sinks.csv_reports import read_report, write_report
@@ -99,3 +100,284 @@ def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_product_in_month(spark: SparkSession, data_dir: str, year_month=202101) -> DataFrame:
     """Revenue of every product within one month, highest first."""
     return reports.revenue_by_product_in_month(tables.pos_lines(spark, data_dir), year_month)
+
+
+# --- decoding ---------------------------------------------------------------
+
+
+def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line with decoded shop, month, sale hour and line revenue."""
+    return decoding.enrich_sales(tables.pos_lines(spark, data_dir))
+
+
+def decode_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order id split into shop, month, sale hour and sequence."""
+    return decoding.decode_order_ids(tables.pos_lines(spark, data_dir))
+
+
+def encode_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids rebuilt from the (shop, sale hour, sequence) triples of the store."""
+    return decoding.encode_order_ids(decoding.id_triples(tables.pos_lines(spark, data_dir)))
+
+
+def filter_month(spark: SparkSession, data_dir: str, year_month=202101) -> DataFrame:
+    """The sales lines of one month, decoded from the order id."""
+    return decoding.filter_month(tables.pos_lines(spark, data_dir), year_month)
+
+
+# --- over time --------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-wide lines, units and revenue per month."""
+    return calendar.monthly_revenue(tables.pos_lines(spark, data_dir))
+
+
+def revenue_by_shop_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every shop in every month."""
+    return calendar.revenue_by_shop_every_month(tables.pos_lines(spark, data_dir))
+
+
+def top_products_every_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The K best sellers of every month, ranked within the month."""
+    return calendar.top_products_every_month(tables.pos_lines(spark, data_dir), k)
+
+
+def shop_rank_in_month(spark: SparkSession, data_dir: str, year_month=202101) -> DataFrame:
+    """Shops ranked by revenue within one month."""
+    return calendar.shop_rank_in_month(tables.pos_lines(spark, data_dir), year_month)
+
+
+def shop_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth of each shop."""
+    return calendar.shop_revenue_growth(tables.pos_lines(spark, data_dir))
+
+
+def cumulative_shop_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's monthly revenue with its running total."""
+    return calendar.cumulative_shop_revenue(tables.pos_lines(spark, data_dir))
+
+
+def daily_revenue_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue of each shop on each day."""
+    return calendar.daily_revenue_by_shop(tables.pos_lines(spark, data_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue by hour of the day."""
+    return calendar.hourly_sales_profile(tables.pos_lines(spark, data_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and units by weekday and hour of day."""
+    return calendar.weekday_hour_heatmap(tables.pos_lines(spark, data_dir))
+
+
+# --- shops ------------------------------------------------------------------
+
+
+def top_products_by_shop(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The K best sellers of each shop."""
+    return shop_plans.top_products_by_shop(tables.pos_lines(spark, data_dir), k)
+
+
+def product_mix_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of each shop's revenue."""
+    return shop_plans.product_mix_by_shop(tables.pos_lines(spark, data_dir))
+
+
+def peak_hour_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of day in which each shop sells the most units."""
+    return shop_plans.peak_hour_by_shop(tables.pos_lines(spark, data_dir))
+
+
+def busiest_shop_hours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The K shop-hours with the highest revenue."""
+    return shop_plans.busiest_shop_hours(tables.pos_lines(spark, data_dir), k)
+
+
+def discount_share_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each shop's gross sales given away as discounts."""
+    return shop_plans.discount_share_by_shop(tables.pos_lines(spark, data_dir))
+
+
+def average_line_value_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average revenue per sales line in each shop."""
+    return shop_plans.average_line_value_by_shop(tables.pos_lines(spark, data_dir))
+
+
+def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and shop count per city."""
+    return shop_plans.revenue_by_city(tables.pos_lines(spark, data_dir), tables.shops(spark, data_dir))
+
+
+def shop_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by shop and product with shop subtotals and a grand total."""
+    return shop_plans.shop_product_rollup(tables.pos_lines(spark, data_dir))
+
+
+def revenue_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product revenues and shop revenues must add up to the same total."""
+    return shop_plans.revenue_totals_check(tables.pos_lines(spark, data_dir))
+
+
+def shop_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Shops grouped into k segments by the category mix of their revenue."""
+    return segments.shop_segments(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir), k)
+
+
+# --- products ---------------------------------------------------------------
+
+
+def discount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much each product is discounted."""
+    return product_plans.discount_by_product(tables.pos_lines(spark, data_dir))
+
+
+def units_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines carry each unit count."""
+    return product_plans.units_distribution(tables.pos_lines(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per catalogue category."""
+    return product_plans.revenue_by_category(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+
+
+def price_points_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit price each product was sold at, how often and when."""
+    return product_plans.price_points_by_product(tables.pos_lines(spark, data_dir))
+
+
+def product_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of each product's monthly units over 2021."""
+    return product_plans.product_sales_trend(tables.pos_lines(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of lines breaking each validation rule."""
+    return quality.validate_lines(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write clean lines to a store table and bad lines with a reason to a quarantine
+    table; return the quarantine as stored."""
+    out = out or fresh_dir(spark, "quarantine_bad_lines")
+    clean, bad = quality.split_quarantine(tables.pos_lines(spark, data_dir))
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that occur more than once, identical in every column."""
+    return quality.duplicate_lines(tables.pos_lines(spark, data_dir))
+
+
+def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct line."""
+    return quality.dedupe_lines(tables.pos_lines(spark, data_dir))
+
+
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files loaded more than once under different names, by identical content."""
+    return quality.duplicate_files(tables.pos_lines(spark, data_dir))
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of product names that differ from the catalogue."""
+    return quality.product_name_variants(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+
+
+def price_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose price differs from the list price."""
+    return quality.price_mismatch_lines(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+
+
+def retired_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales dated outside their product's catalogue dates."""
+    return quality.retired_product_sales(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+
+
+def file_hour_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop and hour read back from each source file name."""
+    return quality.file_hour_from_name(tables.pos_lines(spark, data_dir))
+
+
+def order_file_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose order id names another shop or hour than their file."""
+    return quality.order_file_mismatch(tables.pos_lines(spark, data_dir))
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files loaded more than a day after their hour ended."""
+    return quality.late_files(tables.pos_lines(spark, data_dir))
+
+
+def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose sequence numbers have holes."""
+    return quality.sequence_gaps(tables.pos_lines(spark, data_dir))
+
+
+def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue that reached each month after it had closed."""
+    return quality.late_line_impact(tables.pos_lines(spark, data_dir))
+
+
+# --- coverage and generation ------------------------------------------------
+
+
+def shop_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop x day x opening-hour grid of expected sales files."""
+    return coverage.shop_hour_grid(tables.shops(spark, data_dir))
+
+
+def missing_shop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening hours of 2021 without a sales file in the store."""
+    return coverage.missing_shop_hours(tables.shops(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
+def shop_opening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each shop's opening hours with a sales file."""
+    return coverage.shop_opening_coverage(tables.shops(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
+def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible synthetic sales table over the shops and catalogue."""
+    return generate.generate_sales(tables.shops(spark, data_dir), tables.products(spark, data_dir), seed)
+
+
+# --- estimates and models ---------------------------------------------------
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct order ids per month."""
+    return estimates.approx_distinct_orders_by_month(tables.pos_lines(spark, data_dir))
+
+
+def approx_median_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median line revenue per shop."""
+    return estimates.approx_median_line_revenue(tables.pos_lines(spark, data_dir))
+
+
+def approx_product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products making up a large share of all lines, with line counts."""
+    return estimates.approx_product_frequency(tables.pos_lines(spark, data_dir))
+
+
+def sampled_revenue_estimate(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Monthly revenue estimated from a seeded 10% sample."""
+    return estimates.sampled_revenue_estimate(tables.pos_lines(spark, data_dir), 0.1, seed)
+
+
+def anomalous_shop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop-hours whose revenue lies far from the shop's usual revenue at that hour."""
+    return estimates.anomalous_shop_hours(tables.pos_lines(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units forecast per shop and opening hour for the next two weeks."""
+    return estimates.hourly_demand_forecast(tables.pos_lines(spark, data_dir), tables.shops(spark, data_dir))

@@ -14,7 +14,7 @@ from tillflow.functions.order_ids import (
 )
 from tillflow.functions.money import line_revenue, with_revenue
 from tillflow.functions.names import slot_name, slot_file_name, file_shop, file_hour, valid_month
-from tillflow.functions.lines import integer_field, parse_line_fields
+from tillflow.functions.lines import integer_field, line_field_values, parse_line_fields
 
 __all__ = [
     "decoded_shop",
@@ -35,4 +35,5 @@ __all__ = [
     "valid_month",
     "integer_field",
     "parse_line_fields",
+    "line_field_values",
 ]

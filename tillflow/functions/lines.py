@@ -19,14 +19,19 @@ def integer_field(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("long"))
 
 
-def parse_line_fields(line: Column) -> list[Column]:
-    """The six typed columns of a sales line, named as in the store."""
+def line_field_values(line: Column) -> list[Column]:
+    """The six typed values of a sales line, in file order, unnamed."""
     parts = F.split(line, ",", -1)
     out = []
     for i, name in enumerate(LINE_COLUMNS):
         raw = F.try_element_at(parts, F.lit(i + 1))
         if name in NUMERIC_LINE_COLUMNS:
-            out.append(integer_field(raw).alias(name))
+            out.append(integer_field(raw))
         else:
-            out.append(F.when(raw != "", raw).alias(name))
+            out.append(F.when(raw != "", raw))
     return out
+
+
+def parse_line_fields(line: Column) -> list[Column]:
+    """The six typed columns of a sales line, named as in the store."""
+    return [v.alias(n) for v, n in zip(line_field_values(line), LINE_COLUMNS)]

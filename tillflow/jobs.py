@@ -9,14 +9,18 @@ unless an explicit path is given.
 Run one from the command line with ``python -m tillflow <query> <data_dir>``.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.config import fresh_dir
 from tillflow.plans import calendar, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
 from tillflow.plans import products as product_plans
+from tillflow.plans import deliveries, export, files, store
 from tillflow.operators.reconcile import reconcile
 from tillflow.schema import REVENUE_REPORT_SCHEMA, SHOP_REPORT_SCHEMA, UNITS_REPORT_SCHEMA
 from tillflow.sinks.csv_reports import read_report, write_report
+from tillflow.sinks.jdbc import read_jdbc, write_jdbc
 from tillflow.sources import tables
 
 
@@ -381,3 +385,111 @@ def anomalous_shop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units forecast per shop and opening hour for the next two weeks."""
     return estimates.hourly_demand_forecast(tables.pos_lines(spark, data_dir), tables.shops(spark, data_dir))
+
+
+# --- files, store and deliveries --------------------------------------------
+
+
+def csv_report_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store revenue per product as a headed CSV directory and read it back with its schema."""
+    report = reports.revenue_per_product(tables.pos_lines(spark, data_dir))
+    return _stored(spark, report, "csv_report_roundtrip", REVENUE_REPORT_SCHEMA, out)
+
+
+def shop_hour_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the store as one headed CSV per shop-hour and count each file's lines back."""
+    out = out or fresh_dir(spark, "shop_hour_files")
+    files.write_shop_hour_files(tables.pos_lines(spark, data_dir), out)
+    return files.slot_line_counts(spark, out)
+
+
+def compact_store_by_month(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rewrite the sales lines as a month-partitioned columnar table and read it back."""
+    out = out or fresh_dir(spark, "compact_store_by_month")
+    store.write_store(tables.pos_lines(spark, data_dir), out)
+    return store.read_store(spark, out)
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file version waiting in the landing directory, described before ingest."""
+    return deliveries.delivery_report(tables.landing_files(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
+def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lines against the latest delivered version, for every redelivered file."""
+    return deliveries.redelivery_diff(tables.landing_files(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
+def replace_redelivered(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the delivered files into the store by name (twice, to show it is idempotent)."""
+    out = out or fresh_dir(spark, "replace_redelivered")
+    merged = deliveries.replace_redelivered(
+        spark, tables.pos_lines(spark, data_dir), tables.landing_files(spark, data_dir), out
+    )
+    return merged.select("order_id", "product_id", "product_name", "amount", "price", "discount", "source_file")
+
+
+def incremental_month_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The shop-by-month revenue table after a merge, recomputed only for touched months."""
+    out = out or fresh_dir(spark, "incremental_month_refresh")
+    return deliveries.incremental_month_refresh(
+        spark, tables.pos_lines(spark, data_dir), tables.landing_files(spark, data_dir), out
+    )
+
+
+# --- databases ----------------------------------------------------------------
+
+
+def in_process_database(name: str) -> tuple[str, dict]:
+    """Connection settings of an in-memory Derby database living in this JVM only."""
+    url = f"jdbc:derby:memory:{name}_{uuid.uuid4().hex};create=true"
+    return url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def jdbc_overwrite(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Replace table revenue_product with revenue per product, twice; read the table back."""
+    if url is None:
+        url, properties = in_process_database("jdbc_overwrite")
+    report = reports.revenue_per_product(tables.pos_lines(spark, data_dir))
+    for _ in range(2):
+        write_jdbc(report, url, "revenue_product", "overwrite", properties)
+    return read_jdbc(spark, url, "revenue_product", properties)
+
+
+def jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Replace table top_products_all_time with the top five, then append a literal row."""
+    if url is None:
+        url, properties = in_process_database("jdbc_append")
+    report = reports.top_products(tables.pos_lines(spark, data_dir), 5)
+    write_jdbc(report, url, "top_products_all_time", "overwrite", properties)
+    literal = spark.createDataFrame([(1, "Test Product", 999)], UNITS_REPORT_SCHEMA)
+    write_jdbc(literal, url, "top_products_all_time", "append", properties)
+    return read_jdbc(spark, url, "top_products_all_time", properties)
+
+
+def store_four_reports(spark: SparkSession, sales: DataFrame, root: str) -> list[tuple[str, str, object]]:
+    """Build and store the four published reports; return (path, table, schema) entries."""
+    entries = [
+        (reports.top_products(sales, 5), "top_products", "top_products_all_time", UNITS_REPORT_SCHEMA),
+        (reports.top_products_in_month(sales, 5, 202101), "top_products_in_month", "top_products_by_month",
+         UNITS_REPORT_SCHEMA),
+        (reports.revenue_by_product(sales), "revenue_by_product", "revenue_product", REVENUE_REPORT_SCHEMA),
+        (reports.revenue_by_shop(sales, 202101), "revenue_by_shop", "revenue_by_shop", SHOP_REPORT_SCHEMA),
+    ]
+    out = []
+    for df, name, table, schema in entries:
+        path = f"{root}/{name}"
+        write_report(df, path)
+        out.append((path, table, schema))
+    return out
+
+
+def export_reports(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None, out: str | None = None
+) -> DataFrame:
+    """Store the four reports as CSV and publish each into its database table."""
+    if url is None:
+        url, properties = in_process_database("export_reports")
+    root = out or fresh_dir(spark, "export_reports")
+    entries = store_four_reports(spark, tables.pos_lines(spark, data_dir), root)
+    return export.export_reports(spark, entries, url, properties)

@@ -188,3 +188,13 @@ SELECT 'left_only' AS side, * FROM (SELECT shop_id, shop_revenue FROM l EXCEPT A
 UNION ALL
 SELECT 'right_only' AS side, * FROM (SELECT shop_id, shop_revenue FROM r EXCEPT ALL SELECT shop_id, shop_revenue FROM l)
 """
+
+REVENUE_PER_PRODUCT_DUCKDB = """
+SELECT product_id, product_name, CAST(SUM(amount * price - discount) AS BIGINT) AS total_revenue
+FROM pos_lines GROUP BY product_id, product_name
+"""
+
+TOP_PRODUCTS_WITH_APPENDED_ROW_DUCKDB = f"""
+SELECT * FROM ({TOP_PRODUCTS_DUCKDB})
+UNION ALL SELECT 1, 'Test Product', 999
+"""

@@ -11,16 +11,23 @@ Run one from the command line with ``python -m tillflow <query> <data_dir>``.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import fresh_dir
 from tillflow.plans import calendar, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
 from tillflow.plans import products as product_plans
 from tillflow.plans import deliveries, export, files, store
 from tillflow.operators.reconcile import reconcile
-from tillflow.schema import REVENUE_REPORT_SCHEMA, SHOP_REPORT_SCHEMA, UNITS_REPORT_SCHEMA
+from tillflow.schema import (
+    REVENUE_REPORT_SCHEMA,
+    SHOP_REPORT_SCHEMA,
+    STORE_COLUMNS,
+    STORE_SCHEMA,
+    UNITS_REPORT_SCHEMA,
+)
 from tillflow.sinks.csv_reports import read_report, write_report
 from tillflow.sinks.jdbc import read_jdbc, write_jdbc
+from tillflow.streaming import sales_stream as live
 from tillflow.sources import tables
 
 
@@ -493,3 +500,50 @@ def export_reports(
     root = out or fresh_dir(spark, "export_reports")
     entries = store_four_reports(spark, tables.pos_lines(spark, data_dir), root)
     return export.export_reports(spark, entries, url, properties)
+
+
+# --- streams over the sales lines -------------------------------------------
+
+
+def _table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if live._exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Revenue per shop and sale hour, kept up to date as the sales lines stream in."""
+    out = out or fresh_dir(spark, "stream_hourly_revenue")
+    stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
+    live.hourly_revenue_stream(spark, stream, f"{out}/table", f"{out}/checkpoint", out)
+    table = _table_or_empty(
+        spark, f"{out}/table", "shop_id bigint, sale_hour timestamp_ntz, lines bigint, revenue bigint"
+    )
+    return table.select("shop_id", "sale_hour", "lines", "revenue")
+
+
+def stream_shop_month_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Shop-by-month totals merged into a stored summary batch by batch."""
+    out = out or fresh_dir(spark, "stream_shop_month_upsert")
+    stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
+    live.shop_month_upsert_stream(spark, stream, f"{out}/table", f"{out}/checkpoint", out)
+    table = _table_or_empty(spark, f"{out}/table", "shop_id bigint, year_month int, lines bigint, revenue bigint")
+    return table.select("shop_id", "year_month", "lines", F.col("revenue").alias("shop_revenue"))
+
+
+def stream_top_products(spark: SparkSession, data_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """The K best sellers, republished after every batch of the sales stream."""
+    out = out or fresh_dir(spark, "stream_top_products")
+    stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
+    live.top_products_stream(stream, f"{out}/table", f"{out}/checkpoint", k)
+    table = _table_or_empty(spark, f"{out}/table", "product_id bigint, product_name string, total_amount bigint")
+    return table.select("product_id", "product_name", "total_amount")
+
+
+def stream_dedupe_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each distinct sales line once, across all batches of the stream."""
+    out = out or fresh_dir(spark, "stream_dedupe_lines")
+    stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
+    live.dedupe_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
+    table = _table_or_empty(spark, f"{out}/table", STORE_SCHEMA)
+    return table.select(*STORE_COLUMNS)

@@ -2,6 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from tillflow.functions.order_ids import (
+    decodable,
     decoded_shop,
     decoded_year_month,
     decoded_hour_digits,
@@ -17,6 +18,7 @@ from tillflow.functions.names import slot_name, slot_file_name, file_shop, file_
 from tillflow.functions.lines import integer_field, line_field_values, parse_line_fields
 
 __all__ = [
+    "decodable",
     "decoded_shop",
     "decoded_year_month",
     "decoded_hour_digits",

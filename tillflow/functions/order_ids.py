@@ -26,6 +26,12 @@ def _decodable(order_id) -> Column:
     return _col(order_id) >= F.lit(SHOP_FACTOR)
 
 
+def decodable(order_id="order_id") -> Column:
+    """True for ids of 15 digits or more. Filtering on this plain comparison lets
+    Parquet skip row groups; the decoded columns are null exactly when it is false."""
+    return _col(order_id) >= F.lit(SHOP_FACTOR)
+
+
 def decoded_shop(order_id="order_id") -> Column:
     """Shop number: everything left of the last 14 digits."""
     oid = _col(order_id)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillflow.functions.money import line_revenue
 from tillflow.functions.names import valid_k, valid_month
 from tillflow.functions.order_ids import (
+    decodable,
     decoded_shop,
     decoded_year_month,
     fixed_offset_month,
@@ -34,8 +35,9 @@ def in_month(sales: DataFrame, year_month, rule: str = "decoded") -> DataFrame:
     when present, so a month-partitioned store reads one partition."""
     if rule == "decoded":
         m = valid_month(year_month)
-        month = F.col("year_month") if "year_month" in sales.columns else decoded_year_month()
-        return sales.filter(month == F.lit(m))
+        if "year_month" in sales.columns:
+            return sales.filter(F.col("year_month") == F.lit(m))
+        return sales.filter(decodable() & (decoded_year_month() == F.lit(m)))
     if rule == "fixed_offset":
         text = str(valid_month(year_month))
         return sales.filter(fixed_offset_month() == F.lit(text))

@@ -7,6 +7,7 @@ from tillflow.functions.order_ids import (
     decoded_year_month,
     decoded_hour_digits,
     decoded_sale_hour,
+    hour_from_digits,
     decoded_seq,
     encode_order_id,
     fixed_offset_month,
@@ -23,6 +24,7 @@ __all__ = [
     "decoded_year_month",
     "decoded_hour_digits",
     "decoded_sale_hour",
+    "hour_from_digits",
     "decoded_seq",
     "encode_order_id",
     "fixed_offset_month",

@@ -52,7 +52,16 @@ def decoded_hour_digits(order_id="order_id") -> Column:
 
 def decoded_sale_hour(order_id="order_id") -> Column:
     """Sale hour as timestamp_ntz when the digits form a real date and an hour 00-23."""
-    d = decoded_hour_digits(order_id)
+    return hour_from_digits(decoded_hour_digits(order_id))
+
+
+def hour_from_digits(digits) -> Column:
+    """Timestamp of yyyyMMddHH digits, null unless they form a real date and an hour 00-23.
+
+    Building a timestamp costs far more than integer arithmetic, so queries that
+    group by sale hour group by the digits first and convert once per group.
+    """
+    d = _col(digits)
     return F.try_make_timestamp_ntz(
         int_div(d, 1000000).cast("int"),
         F.pmod(int_div(d, 10000), F.lit(100)).cast("int"),

@@ -356,6 +356,11 @@ def shop_opening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.shop_opening_coverage(tables.shops(spark, data_dir), tables.pos_lines(spark, data_dir))
 
 
+def shop_day_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of 2021 on which an open shop delivered no sales file at all."""
+    return coverage.shop_day_closures(tables.shops(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
 def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible synthetic sales table over the shops and catalogue."""
     return generate.generate_sales(tables.shops(spark, data_dir), tables.products(spark, data_dir), seed)

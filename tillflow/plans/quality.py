@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from tillflow.functions.money import line_revenue
 from tillflow.functions.names import file_hour, file_shop
-from tillflow.functions.order_ids import decoded_sale_hour, decoded_shop, decoded_year_month
+from tillflow.functions.order_ids import decodable, decoded_sale_hour, decoded_shop, decoded_year_month
 from tillflow.operators.dimensions import sized_for_broadcast
 from tillflow.schema import LINE_COLUMNS, SHOP_FACTOR, STORE_COLUMNS
 
@@ -159,37 +159,50 @@ def retired_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def file_hour_from_name(sales: DataFrame) -> DataFrame:
     """Shop and hour named by each distinct source file."""
-    names = sales.select("source_file").distinct()
-    return names.select("source_file", file_shop().alias("file_shop"), file_hour().alias("file_hour"))
+    return file_slots(sales)
+
+
+def file_slots(sales: DataFrame) -> DataFrame:
+    """Shop and hour named by each distinct source file (null where the name has none).
+
+    File names repeat on every line of a file, so they are parsed once per file
+    after a partially aggregated distinct, instead of once per line. (A filter on
+    the parsed values here would be pushed below the distinct by the optimizer.)
+    """
+    return (
+        sales.select("source_file")
+        .distinct()
+        .select("source_file", file_shop().alias("file_shop"), file_hour().alias("file_hour"))
+    )
 
 
 def order_file_mismatch(sales: DataFrame) -> DataFrame:
     """Lines whose order id names another shop or hour than the file they came in."""
-    rows = sales.select(
-        "source_file",
-        "order_id",
-        file_shop().alias("file_shop"),
-        file_hour().alias("file_hour"),
-        decoded_shop().alias("shop_id"),
-        decoded_sale_hour().alias("sale_hour"),
-    )
-    both = (
-        F.col("file_shop").isNotNull()
-        & F.col("file_hour").isNotNull()
-        & F.col("shop_id").isNotNull()
-        & F.col("sale_hour").isNotNull()
+    rows = (
+        sales.filter(decodable())
+        .select("source_file", "order_id", decoded_shop().alias("shop_id"), decoded_sale_hour().alias("sale_hour"))
+        .filter(F.col("sale_hour").isNotNull())
     )
     differs = (F.col("shop_id") != F.col("file_shop")) | (F.col("sale_hour") != F.col("file_hour"))
-    return rows.filter(both & differs)
+    # one CASE over both join sides: split into conjuncts, the null tests on the
+    # file side would be pushed below the distinct and parsed on every line
+    named = F.col("file_shop").isNotNull() & F.col("file_hour").isNotNull()
+    return (
+        rows.join(file_slots(sales), "source_file")
+        .filter(F.when(named, differs).otherwise(F.lit(False)))
+        .select("source_file", "order_id", "file_shop", "file_hour", "shop_id", "sale_hour")
+    )
 
 
 def late_files(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
     """Files first loaded more than a day after their sales hour ended."""
     first = sales.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    with_hour = first.withColumn("file_hour", file_hour()).filter(F.col("file_hour").isNotNull())
+    # no separate "file_hour is not null" filter: Spark would push it below the
+    # aggregation and parse the name on every line; a null hour gives a null delay
     delay = F.expr("timestampdiff(MINUTE, file_hour + INTERVAL 1 HOUR, loaded_at)")
     return (
-        with_hour.withColumn("delay_minutes", delay.cast("long"))
+        first.withColumn("file_hour", file_hour())
+        .withColumn("delay_minutes", delay.cast("long"))
         .filter(F.col("delay_minutes") > max_delay_minutes)
         .select("source_file", "file_hour", "loaded_at", "delay_minutes")
     )

@@ -1,10 +1,12 @@
 """File versions in the landing directory, and the sales lines inside them.
 
-Layout: every delivery lands in its own arrival folder,
-``<landing>/arrived_at=<yyyyMMdd'T'HHmmss.SSSSSS>/<file name>``, so a file
-delivered again under the same name is a new path and is never confused with
-the earlier version. Only names ending in ``.csv`` are sales files; notes,
-``.tmp`` partial copies and hidden lock files are ignored.
+Layout: deliveries land in one folder per arrival day, each file prefixed with
+its arrival time:
+``<landing>/arrived_on=<yyyy-MM-dd>/<yyyyMMdd'T'HHmmss.SSSSSS>__<file name>``.
+A file delivered again under the same name is a new path, so it is never
+confused with the earlier version, and the number of folders to list grows with
+days, not with files. Only names ending in ``.csv`` are sales files; notes,
+``.tmp`` partial copies and lock files are ignored.
 
 A file body is turned into lines with array functions on the row that holds
 it, so parsing needs no shuffle: lines split at LF, a trailing CR, a leading
@@ -18,8 +20,9 @@ from tillflow.functions.lines import line_field_values, parse_line_fields
 from tillflow.schema import SALES_HEADER
 
 SALES_GLOB = "*.csv"
-ARRIVAL_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
-ARRIVAL_FOLDER_PYTHON = "%Y%m%dT%H%M%S.%f"
+ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
+ARRIVAL_PREFIX = r"^([0-9]{8}T[0-9]{6}\.[0-9]{6})__(.*)$"
+_LANDING_SCHEMA = "value string, arrived_on string"
 
 
 def is_sales_file(name: Column) -> Column:
@@ -33,9 +36,10 @@ def decoded_file_name() -> Column:
 
 
 def _versions(df: DataFrame) -> DataFrame:
+    landed = decoded_file_name()
     return df.select(
-        decoded_file_name().alias("file_name"),
-        F.to_timestamp_ntz(F.col("arrived_at"), F.lit(ARRIVAL_FOLDER_FORMAT)).alias("arrived_at"),
+        F.regexp_extract(landed, ARRIVAL_PREFIX, 2).alias("file_name"),
+        F.to_timestamp_ntz(F.regexp_extract(landed, ARRIVAL_PREFIX, 1), F.lit(ARRIVAL_FORMAT)).alias("arrived_at"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("body"),
     )
@@ -47,7 +51,7 @@ def read_landing(spark: SparkSession, landing_dir: str, glob: str = SALES_GLOB)
         spark.read.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", glob)
-        .schema("value string, arrived_at string")
+        .schema(_LANDING_SCHEMA)
         .load(landing_dir)
     )
     return _versions(df)
@@ -66,7 +70,7 @@ def landing_stream(
         .option("wholetext", "true")
         .option("pathGlobFilter", glob)
         .option("maxFileAge", "3650d")
-        .schema("value string, arrived_at string")
+        .schema(_LANDING_SCHEMA)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))

@@ -31,12 +31,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def build_session(app_name: str = "tillflow", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, ANSI arithmetic,
-    adaptive execution with skew-join splitting."""
+    adaptive execution with skew-join splitting, and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     spark = (
-        builder.config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

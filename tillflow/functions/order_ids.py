@@ -91,15 +91,15 @@ def encode_order_id(shop_id="shop_id", sale_hour="sale_hour", seq="seq") -> Colu
 
 
 def fixed_offset_month(order_id="order_id") -> Column:
-    """Month as the original jobs cut it: characters 2 to 7 of the id's text.
+    """Month as the legacy reports cut it: characters 2 to 7 of the id's text.
 
-    Right only for one-digit shops; kept to reproduce the original reports.
+    Right only for one-digit shops; kept to reproduce the legacy reports.
     """
     return F.substring(_col(order_id).cast("string"), 2, 6)
 
 
 def fixed_offset_shop(order_id="order_id") -> Column:
-    """Shop as the original jobs cut it: two leading characters for a 16-character
+    """Shop as the legacy reports cut it: two leading characters for a 16-character
     id, otherwise one."""
     s = _col(order_id).cast("string")
     return F.when(F.length(s) == 16, F.substring(s, 1, 2)).otherwise(F.substring(s, 1, 1)).cast("long")

@@ -58,7 +58,7 @@ def top_products_in_month(
 def top_products_in_month_fixed_offset(
     spark: SparkSession, data_dir: str, k: int = 5, year_month="202101", out: str | None = None
 ) -> DataFrame:
-    """The monthly top-K with the month cut from fixed id positions, as the original job did."""
+    """The monthly top-K with the month cut from fixed id positions, as the legacy report did."""
     report = reports.top_products_in_month(tables.pos_lines(spark, data_dir), k, year_month, "fixed_offset")
     return _stored(spark, report, "top_products_in_month_fixed_offset", UNITS_REPORT_SCHEMA, out)
 
@@ -328,6 +328,11 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_files(tables.pos_lines(spark, data_dir))
 
 
+def late_delivery_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and lines per shop and month that were loaded more than a day late."""
+    return quality.late_delivery_by_shop(tables.pos_lines(spark, data_dir))
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose sequence numbers have holes."""
     return quality.sequence_gaps(tables.pos_lines(spark, data_dir))

@@ -208,6 +208,30 @@ def late_files(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
     )
 
 
+def late_delivery_by_shop(sales: DataFrame, max_delay_minutes: int = 1440) -> DataFrame:
+    """Per shop and month of the file's hour: files, and files and lines first loaded
+    more than ``max_delay_minutes`` after their hour ended; shows which tills upload late.
+
+    Shop and hour come from the file name (files without one are skipped); each
+    file is aggregated once, then files are rolled up per shop and month.
+    """
+    per_file = sales.groupBy("source_file").agg(
+        F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("lines")
+    )
+    named = per_file.withColumns({"file_shop": file_shop(), "file_hour": file_hour()})
+    delay = F.expr("timestampdiff(MINUTE, file_hour + INTERVAL 1 HOUR, loaded_at)")
+    # the test also reads loaded_at, an aggregate output, so the name parsing it
+    # contains stays above the per-file aggregation
+    late = F.when(F.col("file_shop").isNotNull() & F.col("file_hour").isNotNull(), delay > max_delay_minutes)
+    rows = named.withColumn("_late", late).filter(F.col("_late").isNotNull())
+    month = (F.year("file_hour") * 100 + F.month("file_hour")).cast("int")
+    return rows.groupBy(F.col("file_shop").alias("shop_id"), month.alias("year_month")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("_late"), True)).alias("late_files"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("lines"))), F.lit(0)).alias("late_lines"),
+    )
+
+
 def sequence_gaps(sales: DataFrame) -> DataFrame:
     """Files whose sequence numbers have holes: max_seq + 1 minus the distinct numbers."""
     seq = F.when(F.col("order_id") >= F.lit(SHOP_FACTOR), F.pmod(F.col("order_id"), F.lit(10000)))
@@ -333,6 +357,18 @@ FROM (SELECT source_file, MIN(loaded_at) AS loaded_at, {_FHOUR} AS file_hour FRO
 WHERE file_hour IS NOT NULL AND floor(epoch(loaded_at - (file_hour + INTERVAL 1 HOUR)) / 60) > 1440
 """
 
+LATE_DELIVERY_BY_SHOP_DUCKDB = f"""
+WITH f AS (SELECT source_file, MIN(loaded_at) AS loaded_at, COUNT(*) AS lines, {_FSHOP} AS file_shop,
+                  {_FHOUR} AS file_hour
+           FROM pos_lines GROUP BY source_file),
+n AS (SELECT *, floor(epoch(loaded_at - (file_hour + INTERVAL 1 HOUR)) / 60) > 1440 AS late
+      FROM f WHERE file_shop IS NOT NULL AND file_hour IS NOT NULL)
+SELECT file_shop AS shop_id, CAST(year(file_hour) * 100 + month(file_hour) AS INTEGER) AS year_month,
+       COUNT(*) AS files, COUNT(*) FILTER (WHERE late) AS late_files,
+       CAST(coalesce(SUM(lines) FILTER (WHERE late), 0) AS BIGINT) AS late_lines
+FROM n GROUP BY 1, 2
+"""
+
 SEQUENCE_GAPS_DUCKDB = """
 SELECT source_file, lines, max_seq, missing FROM (
   SELECT source_file, COUNT(*) AS lines,

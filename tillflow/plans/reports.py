@@ -7,7 +7,7 @@
 Products are grouped by the exact pair (product_id, product_name): one id typed
 under two spellings makes two groups. Sums skip nulls; a group of only nulls
 sums to null. The month is decoded from the order id by default; the
-``fixed_offset`` rule reproduces the original jobs, which cut the month from
+``fixed_offset`` rule reproduces the legacy reports, which cut the month from
 characters 2 to 7 of the id and so lose every shop numbered 10 or more.
 
 Every report is one partial-plus-final hash aggregation (a single shuffle of

@@ -11,6 +11,7 @@ Run one from the command line with ``python -m tillflow <query> <data_dir>``.
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import fresh_dir
@@ -516,8 +517,12 @@ def export_reports(
 
 
 def _table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream's output table, or an empty one when no batch wrote rows."""
     if live._exists(spark, path):
-        return spark.read.parquet(path)
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            pass
     return spark.createDataFrame([], schema)
 
 

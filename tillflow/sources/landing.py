@@ -21,10 +21,17 @@ from tillflow.schema import SALES_HEADER
 
 SALES_GLOB = "*.csv"
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
+ARRIVAL_PYTHON = "%Y%m%dT%H%M%S.%f"
 ARRIVAL_PREFIX = r"^([0-9]{8}T[0-9]{6}\.[0-9]{6})__(.*)$"
 _LANDING_SCHEMA = "value string, arrived_on string"
 
 
+def landed_path(landing_dir: str, file_name: str, arrived_at) -> str:
+    """Where a delivery of ``file_name`` arriving at ``arrived_at`` (a datetime) is placed."""
+    day = arrived_at.strftime("%Y-%m-%d")
+    return f"{landing_dir}/arrived_on={day}/{arrived_at.strftime(ARRIVAL_PYTHON)}__{file_name}"
+
+
 def is_sales_file(name: Column) -> Column:
     return name.endswith(".csv")
 

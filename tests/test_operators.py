@@ -56,3 +56,14 @@ def test_dimension_size_checks(spark):
         raise AssertionError("expected a refusal")
     except ValueError:
         pass
+
+
+def test_manifest_bucket_count_grows_with_files():
+    from tillflow.plans.store import manifest_buckets
+
+    assert manifest_buckets(0) == 8
+    assert manifest_buckets(8_000_000) == 8
+    assert manifest_buckets(9_000_000) == 16
+    counts = [manifest_buckets(n) for n in (10**6, 10**8, 10**10, 6 * 10**10)]
+    assert counts == sorted(counts) and all(c & (c - 1) == 0 for c in counts)
+    assert 6 * 10**10 / manifest_buckets(6 * 10**10) <= 1_000_000

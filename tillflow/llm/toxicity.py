@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.config import ensure_checkpoint_dir
 from tillflow.llm.textbatch import LETTER, TextBatch, measured, mixed, owners
 from tillflow.sources.tables import read_table
 
 FOLDS = 5
 
 #: Lengths in bytes of the beginnings of words that count beside whole words.
-PREFIXES = [3, 4, 5, 6, 7, 8, 9, 10]
+PREFIXES = [4, 5, 6, 8]
 
 #: Words that tell which kind of toxicity a document labelled toxic shows. They
 #: only name categories for training; the models choose their own words.
@@ -94,10 +95,10 @@ def presence(texts: list[bytes], words: np.ndarray) -> np.ndarray:
     return out
 
 
-def telling_words(docs: DataFrame, category: str, n_words: int) -> list[int]:
-    """The word parts whose presence says most about a category, by the chi-squared
-    statistic over all the documents given. Documents that have one between the same
-    two neighbours count once, so copies of one text have one vote."""
+def telling_words(docs: DataFrame, categories: list[str], n_words: int) -> np.ndarray:
+    """The word parts whose presence says most about each category, by the
+    chi-squared statistic over the documents given. Documents that have one between
+    the same two neighbours count once, so copies of one text have one vote."""
     added = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("parts", "places")])
 
     def measure(run: list[bytes]) -> dict:
@@ -108,35 +109,37 @@ def telling_words(docs: DataFrame, category: str, n_words: int) -> list[int]:
         cuts = np.searchsorted(text, np.arange(1, len(run)))
         return {"parts": np.split(parts, cuts), "places": np.split(places, cuts)}
 
-    total = docs.agg(F.count("*").alias("n"), F.coalesce(F.sum(category), F.lit(0)).alias("positive"))
+    size = docs.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     counts = (
-        measured(docs.select("text", category), added, measure, keep_text=False)
-        .select(F.explode(F.arrays_zip("parts", "places")).alias("at"), category)
+        measured(docs.select("text", *categories), added, measure, keep_text=False)
+        .select(F.explode(F.arrays_zip("parts", "places")).alias("at"), *categories)
         .groupBy("at.parts", "at.places")
-        .agg(F.max(category).alias("shown"))
+        .agg(*[F.max(c).alias(c) for c in categories])
         .groupBy("parts")
-        .agg(F.count("*").alias("held"), F.sum("shown").alias("both"))
+        .agg(F.count("*").alias("held"), *[F.sum(c).alias(c) for c in categories])
+        .where(F.greatest(*categories, F.lit(0)) >= 5)
+        .checkpoint()
     )
-    # One row of totals joins every word part.
-    both, held = F.col("both") * F.col("n"), F.col("held") * F.col("positive")
-    spread = F.col("held") * F.col("positive") * (F.col("n") - F.col("held")) * (F.col("n") - F.col("positive"))
-    ranked = (
-        counts.join(F.broadcast(total))
-        .where((F.col("both") >= 5) & (both > 2 * held))
-        .select("parts", (F.pow((both - held).cast("double"), 2) / F.greatest(spread.cast("double"), F.lit(1.0))).alias("tells"))
-    )
-    return [r["parts"] for r in ranked.orderBy(F.desc("tells"), "parts").limit(n_words).collect()]
+    chosen: set[int] = set()
+    for category in categories:
+        share = (size[category] or 0) / max(size["n"], 1)
+        excess = F.col(category) - F.col("held") * share
+        tells = excess * excess / (F.col("held") * (size["n"] + 1 - F.col("held")))
+        ranked = counts.where((F.col(category) >= 5) & (F.col(category) > 2 * share * F.col("held")))
+        chosen.update(r["parts"] for r in ranked.orderBy(F.desc(tells), "parts").limit(n_words).collect())
+    return np.array(sorted(chosen), np.int64)
 
 
-def fit_chain(docs: DataFrame, categories: list[str], n_words: int = 96, max_docs: int = 20000) -> ToxicityChain:
+def fit_chain(docs: DataFrame, categories: list[str], n_words: int = 96, max_docs: int = 5000) -> ToxicityChain:
     """Train on ``docs`` with ``text``, ``doc_id`` and one 0/1 column per category, in
-    chain order. Words are chosen over all of them; the models are fitted on at most
-    ``max_docs`` documents, taken by a hash of their id. A null category is 0. A
-    category without positive rows gets a probability near zero."""
+    chain order. At most ``max_docs`` documents that show the last category and as
+    many again without it are used, taken by a hash of their id. A null category is
+    0. A category without positive rows gets a probability near zero."""
     docs = docs.select("doc_id", "text", *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories])
-    words = np.array(sorted({w for c in categories for w in telling_words(docs, c, n_words)}), np.int64)
+    by_hash = lambda value: docs.where(F.col(categories[-1]) == value).orderBy(F.xxhash64("doc_id")).limit(max_docs)
+    sample = by_hash(1).unionByName(by_hash(0)).checkpoint()
+    words = telling_words(sample, categories, n_words)
     added = T.StructType([T.StructField("held", T.ArrayType(T.DoubleType()))])
-    sample = docs.join(docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs).distinct(), "doc_id")
     rows = measured(sample, added, lambda run: {"held": list(presence(run, words))}, keep_text=False).toPandas()
     if rows.empty:
         blank = [np.append(np.zeros(len(words) + i), -10.0) for i in range(len(categories))]
@@ -172,6 +175,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of insult, contempt and toxicity for every document."""
+    ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
     shows = lambda words: (F.lower("text").rlike(rf"\b({'|'.join(words)})\b") & (F.col("toxic") == 1)).cast("int")

@@ -153,7 +153,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000) -
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     picked = known.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     added = T.StructType([T.StructField("pool", T.ArrayType(T.DoubleType()))])
-    texts = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "text", "quality")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "quality")
     pools = measured(texts, added, lambda run: {"pool": list(pooled(run, vectors))}, keep_text=False)
     rows = pools.toPandas().sort_values("doc_id", kind="stable")
     if rows.empty:

@@ -126,11 +126,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
         return run
 
-    spans, rest = compare(docs.mapInArrow(sample, schema))
+    found = docs.mapInArrow(sample, schema)
+    # Most sampled suffixes are unique; what follows sees only the others.
+    shared = found.groupBy("core").count().where("count > 1").select("core")
+    spans, rest = compare(found.join(shared, "core").select(*schema.names).checkpoint())
     for size in RANGES:
         rest = rest.groupBy("id", "version").agg(F.collect_list(F.struct("at", "first", "last", "witness")).alias("ranges"))
         texts = docs.join(rest, ["id", "version"]).select("id", "version", "text", "ranges")
-        more, rest = compare(texts.mapInArrow(divide(size), schema))
+        more, rest = compare(texts.mapInArrow(divide(size), schema).checkpoint())
         spans = spans.unionByName(more)
     span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     return spans.groupBy("id", "version").agg(F.collect_list(span).alias("spans"))

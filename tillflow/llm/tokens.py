@@ -1,64 +1,30 @@
-"""Token ids of many texts with a public tokenizer file."""
+"""Token ids of many texts with a public vocabulary file."""
 
+import base64
 import os
 from collections.abc import Callable
 
 import numpy as np
 
-from tillflow.llm.textbatch import SPACE, TextBatch
+#: How byte-level BPE of this family splits text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a task remembers.
-MEMORY = 500_000
 
-#: First bytes that may begin white space beyond ASCII.
-WIDE_BLANK = np.zeros(256, bool)
-WIDE_BLANK[[0xC2, 0xE1, 0xE2, 0xE3]] = True
-
-
-def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+def tokenizer_path(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoder(path: str) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids and where each text's ids begin.
-
-    For byte-level tokenizers that attach one blank to the word after it: a text may
-    then be cut before such a blank without changing its ids, so each distinct piece
-    is encoded once and remembered. Special tokens' names are ordinary text.
-    """
-    from tokenizers import Tokenizer
+    """A function from texts to all their ids and where each text's ids begin. Names of
+    special tokens are ordinary text. path: a file of ranked byte-pair merges."""
+    import tiktoken
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[int, bytes] = {}
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        batch = TextBatch(texts)
-        data = batch.data
-        word_next = np.append(~(SPACE | WIDE_BLANK)[data[1:]], False)
-        cuts = np.union1d(np.flatnonzero((data == 32) & word_next), batch.starts)
-        ends = np.append(cuts[1:], len(data))
-        at_end = np.isin(ends, np.append(batch.starts[1:], len(data)))
-        ends = ends - at_end  # without the line break that the batch adds
-        hashes = batch.hashes(cuts, ends) + (ends - cuts).astype(np.uint64)
-        kinds, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(known) > MEMORY:
-            known.clear()
-        keys = kinds.tolist()
-        new = [i for i, key in enumerate(keys) if key not in known]
-        raw = data.tobytes()
-        pieces = [raw[cuts[first[i]] : ends[first[i]]].decode("utf-8", "replace") for i in new]
-        for i, encoding in zip(new, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            known[keys[i]] = np.array(encoding.ids, "<u4").tobytes()
-        found = [known[key] for key in keys]
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        start = np.cumsum(size) - size
-        many = size[kind]
-        total = np.concatenate([[0], np.cumsum(many)])
-        ids = np.frombuffer(b"".join(found), "<u4")[
-            np.arange(total[-1]) + np.repeat(start[kind] - total[:-1], many)
-        ]
-        return ids, total[np.append(np.searchsorted(cuts, batch.starts), len(cuts))]
+        found = [np.array(encoding.encode_ordinary(t.decode("utf-8", "replace")), "<u4") for t in texts]
+        return np.concatenate(found), np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
 
     return encode

@@ -130,14 +130,20 @@ def telling_words(docs: DataFrame, categories: list[str], n_words: int) -> np.nd
     return np.array(sorted(chosen), np.int64)
 
 
-def fit_chain(docs: DataFrame, categories: list[str], n_words: int = 96, max_docs: int = 5000) -> ToxicityChain:
-    """Train on ``docs`` with ``text``, ``doc_id`` and one 0/1 column per category, in
-    chain order. At most ``max_docs`` documents that show the last category and as
-    many again without it are used, taken by a hash of their id. A null category is
-    0. A category without positive rows gets a probability near zero."""
-    docs = docs.select("doc_id", "text", *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories])
-    by_hash = lambda value: docs.where(F.col(categories[-1]) == value).orderBy(F.xxhash64("doc_id")).limit(max_docs)
-    sample = by_hash(1).unionByName(by_hash(0)).checkpoint()
+def balanced(labels: DataFrame, category: str, max_docs: int = 5000) -> DataFrame:
+    """At most ``max_docs`` rows that show the category and as many that do not, taken
+    by a hash of their id."""
+    by_hash = lambda value: labels.where(F.col(category) == value).orderBy(F.xxhash64("doc_id")).limit(max_docs)
+    return by_hash(1).unionByName(by_hash(0))
+
+
+def fit_chain(docs: DataFrame, categories: list[str], n_words: int = 96) -> ToxicityChain:
+    """Train on ``docs``, a bounded sample such as :func:`balanced` gives, with ``doc_id``,
+    ``text`` and one 0/1 column per category, in chain order. A null category is 0. A
+    category without positive rows gets a probability near zero."""
+    sample = docs.select(
+        "doc_id", "text", *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories]
+    ).checkpoint()
     words = telling_words(sample, categories, n_words)
     added = T.StructType([T.StructField("held", T.ArrayType(T.DoubleType()))])
     rows = measured(sample, added, lambda run: {"held": list(presence(run, words))}, keep_text=False).toPandas()
@@ -177,7 +183,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of insult, contempt and toxicity for every document."""
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
+    labels = balanced(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "toxic")
     shows = lambda words: (F.lower("text").rlike(rf"\b({'|'.join(words)})\b") & (F.col("toxic") == 1)).cast("int")
-    known = docs.join(labels, "doc_id").withColumns({"insult": shows(INSULTS), "contempt": shows(CONTEMPT)})
+    known = docs.join(F.broadcast(labels), "doc_id").withColumns({"insult": shows(INSULTS), "contempt": shows(CONTEMPT)})
     return score_toxicity(docs, fit_chain(known, ["insult", "contempt", "toxic"]), keep_text=False)

@@ -82,8 +82,8 @@ def test_merge_is_order_independent_and_empties_partitions(spark, sf001, scratch
     path = store.init_store(spark, sales, os.path.join(scratch, "s"))
     # newest versions first, then the older ones: the older ones must not win
     newest = __import__("tillflow.sources.landing", fromlist=["x"]).latest_versions(landing.filter(F.col("file_name").endswith(".csv")))
-    store.merge_deliveries(spark, path, newest, os.path.join(scratch, "w1"))
-    again = store.merge_deliveries(spark, path, landing, os.path.join(scratch, "w2"))
+    store.merge_deliveries(spark, path, newest)
+    again = store.merge_deliveries(spark, path, landing)
     assert again.applied == 0
     assert_matches(
         store.store_lines(spark, path).select(
@@ -107,7 +107,7 @@ def test_header_only_redelivery_empties_its_month(spark, scratch):
         [("Shop-1-20210105-06.csv", datetime.datetime(2022, 1, 3), "OrderID,ProductID,ProductName,Amount,Price,Discount\n")],
         "file_name string, arrived_at timestamp_ntz, body string",
     )
-    result = store.merge_deliveries(spark, path, versions, os.path.join(scratch, "w"))
+    result = store.merge_deliveries(spark, path, versions)
     assert result.applied == 1 and result.touched_months == [202101]
     assert store.store_lines(spark, path).count() == 0
 

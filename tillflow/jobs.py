@@ -19,6 +19,7 @@ from tillflow.plans import calendar, coverage, decoding, estimates, generate, qu
 from tillflow.plans import products as product_plans
 from tillflow.plans import deliveries, export, files, store
 from tillflow.operators.reconcile import reconcile
+from tillflow.operators.topk import product_order
 from tillflow.schema import (
     REVENUE_REPORT_SCHEMA,
     SHOP_REPORT_SCHEMA,
@@ -32,11 +33,13 @@ from tillflow.streaming import sales_stream as live
 from tillflow.sources import tables
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, schema, path: str | None) -> DataFrame:
-    """Write a report as a headed CSV directory (replacing it) and read it back."""
+def _stored(spark: SparkSession, df: DataFrame, name: str, schema, path: str | None, order=()) -> DataFrame:
+    """Write a report as a headed CSV directory (replacing it) and read it back, in
+    ``order``: files are read by size, not in the order they were written."""
     path = path or fresh_dir(spark, name)
     write_report(df, path)
-    return read_report(spark, path, schema)
+    report = read_report(spark, path, schema)
+    return report.orderBy(*order) if order else report
 
 
 # --- the four reports -------------------------------------------------------
@@ -67,13 +70,13 @@ def top_products_in_month_fixed_offset(
 def revenue_by_product(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Revenue of every product over the whole store, highest first, stored as CSV."""
     report = reports.revenue_by_product(tables.pos_lines(spark, data_dir))
-    return _stored(spark, report, "revenue_by_product", REVENUE_REPORT_SCHEMA, out)
+    return _stored(spark, report, "revenue_by_product", REVENUE_REPORT_SCHEMA, out, product_order("total_revenue"))
 
 
 def revenue_by_shop(spark: SparkSession, data_dir: str, year_month=202101, out: str | None = None) -> DataFrame:
     """Revenue of each shop in one month, shops in numeric order, stored as CSV."""
     report = reports.revenue_by_shop(tables.pos_lines(spark, data_dir), year_month, "decoded")
-    return _stored(spark, report, "revenue_by_shop", SHOP_REPORT_SCHEMA, out)
+    return _stored(spark, report, "revenue_by_shop", SHOP_REPORT_SCHEMA, out, ["shop_id"])
 
 
 def revenue_by_shop_fixed_offset(
@@ -81,7 +84,7 @@ def revenue_by_shop_fixed_offset(
 ) -> DataFrame:
     """Monthly revenue per shop with shop and month cut from fixed id positions."""
     report = reports.revenue_by_shop(tables.pos_lines(spark, data_dir), year_month, "fixed_offset")
-    return _stored(spark, report, "revenue_by_shop_fixed_offset", SHOP_REPORT_SCHEMA, out)
+    return _stored(spark, report, "revenue_by_shop_fixed_offset", SHOP_REPORT_SCHEMA, out, ["shop_id"])
 
 
 def top_products_sql(spark: SparkSession, data_dir: str, k: int = 5, view: str = "sales_store") -> DataFrame:
@@ -530,7 +533,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, out: str | None =
     """Revenue per shop and sale hour, kept up to date as the sales lines stream in."""
     out = out or fresh_dir(spark, "stream_hourly_revenue")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
-    live.hourly_revenue_stream(spark, stream, f"{out}/table", f"{out}/checkpoint", out)
+    live.hourly_revenue_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
     table = _table_or_empty(
         spark, f"{out}/table", "shop_id bigint, sale_hour timestamp_ntz, lines bigint, revenue bigint"
     )
@@ -541,7 +544,7 @@ def stream_shop_month_upsert(spark: SparkSession, data_dir: str, out: str | None
     """Shop-by-month totals merged into a stored summary batch by batch."""
     out = out or fresh_dir(spark, "stream_shop_month_upsert")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
-    live.shop_month_upsert_stream(spark, stream, f"{out}/table", f"{out}/checkpoint", out)
+    live.shop_month_upsert_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
     table = _table_or_empty(spark, f"{out}/table", "shop_id bigint, year_month int, lines bigint, revenue bigint")
     return table.select("shop_id", "year_month", "lines", F.col("revenue").alias("shop_revenue"))
 

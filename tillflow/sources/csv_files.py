@@ -2,11 +2,10 @@
 
 Two ways, as the tills' files come:
 
-* by header: Spark's CSV reader with the declared schema, checking every file's
-  header by column name (``enforceSchema=false``), so a file whose header
-  differs fails the read instead of being read silently;
-* by position: the text reader, one row per line, so files with or without a
-  header line are both read and a header line is never data.
+* by header: every file's first line must be the sales header, so a file whose
+  header differs fails the read instead of being read silently;
+* by position: files with or without a header line are both read, and a header
+  line is never data.
 
 Fields are read as text and typed afterwards (``functions.lines``), so a bad
 value in one column is null in that column only, whichever columns a query
@@ -16,31 +15,31 @@ inference would give, column by column, with one aggregation.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.functions.lines import DECIMAL_TEXT, INTEGER_TEXT, integer_field, parse_line_fields
-from tillflow.schema import LINE_COLUMNS, NUMERIC_LINE_COLUMNS, SALES_FILE_COLUMNS, SALES_FILE_SCHEMA, SALES_HEADER
-from tillflow.sources.landing import decoded_file_name
+from tillflow.functions.lines import DECIMAL_TEXT, INTEGER_TEXT, parse_line_fields
+from tillflow.schema import SALES_FILE_COLUMNS, SALES_HEADER
+from tillflow.sources.landing import clean_lines, decoded_file_name
 
-# No quoting in till files: a quote character is part of the value.
-_NO_QUOTE = "\u0000"
+
+def _file_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``lines`` (split at LF only, without byte-order mark, trailing CRs and empty
+    lines) and ``source_file`` of every file. Till files hold one hour, so a file is
+    one row."""
+    files = spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", glob).load(path)
+    return files.select(clean_lines(F.col("value")).alias("_lines"), decoded_file_name().alias("source_file"))
+
+
+def _headed_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Data lines of files whose first line must be exactly the sales header."""
+    files = _file_lines(spark, path, glob)
+    header = F.try_element_at("_lines", F.lit(1))
+    wrong = F.raise_error(F.concat(F.lit("not a sales file header in "), "source_file")).cast("array<string>")
+    data = F.when(header == SALES_HEADER, F.slice("_lines", 2, 1 << 30)).otherwise(wrong)
+    return files.select(F.explode(data).alias("_line"), "source_file")
 
 
 def read_sales_headed(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Headed sales files under ``path``; each file's header must be the sales header."""
-    raw = (
-        spark.read.format("csv")
-        .schema(SALES_FILE_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("quote", _NO_QUOTE)
-        .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", glob)
-        .load(path)
-    )
-    cols = []
-    for src, dst in zip(SALES_FILE_COLUMNS, LINE_COLUMNS):
-        c = F.col(src)
-        cols.append((integer_field(c) if dst in NUMERIC_LINE_COLUMNS else F.when(c != "", c)).alias(dst))
-    return raw.select(*cols, decoded_file_name().alias("source_file"))
+    """Headed sales files under ``path``; a file with another first line is an error."""
+    return _headed_lines(spark, path, glob).select(*parse_line_fields(F.col("_line")), "source_file")
 
 
 def read_sales_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -49,12 +48,8 @@ def read_sales_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
     Empty lines are skipped and any line equal to the header is dropped; every
     other line is data.
     """
-    lines = spark.read.format("text").option("pathGlobFilter", glob).load(path)
-    text = F.regexp_replace(F.regexp_replace(F.col("value"), "^﻿", ""), "\r$", "")
-    rows = lines.select(text.alias("_line"), decoded_file_name().alias("source_file")).filter(
-        (F.col("_line") != "") & (F.col("_line") != SALES_HEADER)
-    )
-    return rows.select(*parse_line_fields(F.col("_line")), "source_file")
+    lines = _file_lines(spark, path, glob).select(F.explode("_lines").alias("_line"), "source_file")
+    return lines.where(F.col("_line") != SALES_HEADER).select(*parse_line_fields(F.col("_line")), "source_file")
 
 
 def _fits(text, lo: int, hi: int):
@@ -91,12 +86,7 @@ def infer_column_types(raw: DataFrame, columns: list[str] = SALES_FILE_COLUMNS)
 
 def read_sales_text_columns(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Headed sales files with every column kept as text (checked header, no typing)."""
-    return (
-        spark.read.format("csv")
-        .schema(SALES_FILE_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("quote", _NO_QUOTE)
-        .option("pathGlobFilter", glob)
-        .load(path)
+    fields = F.split("_line", ",", -1)
+    return _headed_lines(spark, path, glob).select(
+        *[F.get(fields, i).alias(name) for i, name in enumerate(SALES_FILE_COLUMNS)]
     )

@@ -69,14 +69,14 @@ def landing_stream(
 ) -> DataFrame:
     """The landing directory as a stream of file versions, with a declared schema.
 
-    No version is skipped for an old modification time (``maxFileAge`` is set
-    far beyond any delivery delay). ``max_files`` bounds the files per micro-batch.
+    No version is skipped for an old modification time (``maxFileAge`` is a
+    century, so it reaches back past files dated 1970). ``max_files`` bounds the files per micro-batch.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", glob)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .schema(_LANDING_SCHEMA)
     )
     if max_files:
@@ -84,7 +84,7 @@ def landing_stream(
     return _versions(reader.load(landing_dir))
 
 
-def _clean_lines(body: Column) -> Column:
+def clean_lines(body: Column) -> Column:
     """Non-empty lines of a body, without a leading byte-order mark or trailing CRs."""
     text = F.regexp_replace(body, "^﻿", "")
     lines = F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, "\r$", ""))
@@ -93,7 +93,7 @@ def _clean_lines(body: Column) -> Column:
 
 def with_line_arrays(versions: DataFrame) -> DataFrame:
     """Add ``_lines`` (clean lines) and ``has_header`` (first line is the header)."""
-    lines = _clean_lines(F.col("body"))
+    lines = clean_lines(F.col("body"))
     return versions.withColumn("_lines", lines).withColumn(
         "has_header", F.coalesce(F.try_element_at(F.col("_lines"), F.lit(1)) == F.lit(SALES_HEADER), F.lit(False))
     )

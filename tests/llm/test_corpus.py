@@ -156,7 +156,7 @@ def test_classifiers_learn_from_labels(spark, docs, empty):
         "doc_id", "text", "int(good) quality", "int(bad) toxic"
     )
     known, new = frame.where("doc_id < 300"), frame.where("doc_id >= 300")
-    scored = quality.score_quality(new, quality.fit_quality(known, known)).collect()
+    scored = quality.score_quality(new, quality.fit_quality(frame, known)).collect()
     assert np.mean([r["predicted"] == r["quality"] for r in scored]) > 0.95
     judged = toxicity.score_toxicity(new, toxicity.fit_chain(known, ["toxic"])).collect()
     assert np.mean([r["toxic"] for r in judged]) == pytest.approx(0.25, abs=0.03)

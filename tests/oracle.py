@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["pos_lines", "landing_files", "shops", "products"]
+TABLES = ["pos_lines", "landing_files", "shops", "products", "receipt_lines"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -15,9 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import fresh_dir
-from tillflow.plans import calendar, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
+from tillflow.plans import assortment, calendar, clean, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
 from tillflow.plans import products as product_plans
-from tillflow.plans import deliveries, export, files, store
+from tillflow.plans import deliveries, export, files, restatements, store
 from tillflow.operators.reconcile import reconcile
 from tillflow.operators.topk import product_order
 from tillflow.schema import (
@@ -287,6 +287,37 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out: str | None = N
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def clean_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each usable sale once to a clean table and every unusable line, with its
+    reason, to a quarantine table; return the clean table as stored."""
+    out = out or fresh_dir(spark, "clean_sales")
+    sales = tables.pos_lines(spark, data_dir)
+    judged = clean.with_reason(sales, tables.products(spark, data_dir))
+    clean.clean_sales(judged).write.parquet(f"{out}/clean")
+    clean.rejected_lines(judged, sales.columns).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that brought in nothing or less, per shop and product."""
+    return assortment.refund_lines(tables.pos_lines(spark, data_dir))
+
+
+def product_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest time each shop went without selling a product it sells."""
+    return assortment.product_outages(tables.pos_lines(spark, data_dir))
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together, with the lift of every pair."""
+    return assortment.product_pairs(tables.read_table(spark, data_dir, "receipt_lines"), tables.pos_lines(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hour's deliveries changed the revenue of the months they touched."""
+    return restatements.revenue_restatements(tables.pos_lines(spark, data_dir), tables.landing_files(spark, data_dir))
+
+
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that occur more than once, identical in every column."""
     return quality.duplicate_lines(tables.pos_lines(spark, data_dir))

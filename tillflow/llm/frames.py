@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.config import fresh_dir
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """One struct column ``doc`` holding every column, so that an operator can
@@ -19,3 +21,11 @@ def unpacked(frame: DataFrame, **added: Column) -> DataFrame:
         *[lower.get(name.lower(), F.col("doc").getField(name)).alias(name) for name in kept],
         *[value.alias(name) for name, value in added.items() if name.lower() not in held],
     )
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read again. Like a checkpoint it cuts
+    the lineage, but compressed columns take a fraction of the disk."""
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.config import ensure_checkpoint_dir
-from tillflow.llm.frames import packed, unpacked
+from tillflow.llm.frames import packed, stored, unpacked
 from tillflow.llm.textbatch import TextBatch, mixed, owners, text_runs
 from tillflow.sources.tables import read_table
 
@@ -86,7 +85,9 @@ def compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     is_open = (F.col("n") == 1) & ~F.col("witness")
     shared = kinds.groupBy("core").agg(F.sum("n").alias("all"), F.bool_or(is_open).alias("open")).where("all > 1")
-    kinds = kinds.join(shared, "core").select("core", "whole", "n", "head", "open", (~is_open).alias("witness")).checkpoint()
+    head = F.when(F.col("open"), F.col("head")).alias("head")
+    kinds = kinds.join(shared, "core").select("core", "whole", "n", head, "open", (~is_open).alias("witness"))
+    kinds = stored(kinds, "range-kinds")
     repeated = found.where("not witness").join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
     return repeated.select("id", "version", "first", "last"), kinds.where("open").select("head.*", "witness")
 
@@ -129,11 +130,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     found = docs.mapInArrow(sample, schema)
     # Most sampled suffixes are unique; what follows sees only the others.
     shared = found.groupBy("core").count().where("count > 1").select("core")
-    spans, rest = compare(found.join(shared, "core").select(*schema.names).checkpoint())
+    spans, rest = compare(stored(found.join(shared, "core").select(*schema.names), "ranges"))
     for size in RANGES:
         rest = rest.groupBy("id", "version").agg(F.collect_list(F.struct("at", "first", "last", "witness")).alias("ranges"))
         texts = docs.join(rest, ["id", "version"]).select("id", "version", "text", "ranges")
-        more, rest = compare(texts.mapInArrow(divide(size), schema).checkpoint())
+        more, rest = compare(stored(texts.mapInArrow(divide(size), schema), "ranges"))
         spans = spans.unionByName(more)
     span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     return spans.groupBy("id", "version").agg(F.collect_list(span).alias("spans"))
@@ -152,7 +153,6 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < REACH + 64:
         raise ValueError(f"length must be at least {REACH + 64}")
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = packed(docs).select("doc", F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("version"))
     texts = rows.where("id is not null").select("id", "version", F.col("doc.text").alias("text"))
     spans = repeated_spans(texts, length)

@@ -107,6 +107,25 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, empty):
     assert decontamination.find_overlaps(empty, benchmark).count() == 0
 
 
+def test_every_overlap_within_the_limits_is_found():
+    def qualifies(marks, limit):
+        equal = [i for i, mark in enumerate(marks) if mark == "X"]
+        lengths = [b - a + 1 for k, a in enumerate(equal) for n, b in enumerate(equal[k:], 1) if 5 * n >= 4 * (b - a + 1)]
+        return max(lengths, default=0) >= limit
+
+    # X: the word is equal, _: it is replaced. The second is an excerpt of a longer item.
+    known = [("XXX_XXXXXXXXX_XXX", 17), ("XXX_XXXXXXXXXXXX", 40), ("XXX_XXX_XXXXXXX", 15), ("XXX_XXX_XXX_XXX", 15)]
+    rng = random.Random(6)
+    for size in range(5, 26):
+        known += [("".join(rng.choices("X_", (5, 1), k=size)), size) for _ in range(60)]
+    for size in {size for _, size in known}:
+        passages = decontamination.Passages([7], [" ".join(f"w{i}" for i in range(size)).encode()])
+        marks = [m for m, n in known if n == size]
+        texts = [" ".join(f"w{i}" if x == "X" else "other" for i, x in enumerate(m)).encode() for m in marks]
+        found = {marks[t] for t, *_ in passages.overlaps(texts, 13, 0.8)}
+        assert found == {m for m in marks if qualifies(m, min(13, 0.8 * size))}
+
+
 def test_packing_fills_sequences_without_overlap():
     rng = np.random.default_rng(2)
     lengths, many = np.unique(rng.integers(1, 1025, 5000), return_counts=True)

@@ -18,8 +18,14 @@ from tillflow.llm.textbatch import DIGIT, LETTER, WORD_BASE, TextBatch, mixed, o
 from tillflow.sources.tables import read_table
 
 #: 1: the word counts; 0: any word may stand there. Each mask has five counting words.
+#: Any seven words or more of which four fifths are equal, the first and the last among
+#: them, hold one of these windows.
 MASKS = ["11111", "110111", "1101011", "1010111", "11001011"]
 
+#: Also for items of fewer than SHORT words, where four equal words can be an overlap.
+SHORT_MASKS = ["1111", "11011", "10111", "11101"]
+SHORT = 8
+
 #: Benchmark text held in memory at a time.
 BLOCK_BYTES = 16 << 20
 
@@ -60,6 +66,12 @@ class Passages:
         self.ids = np.array(ids, np.int64)
         self.words, self.first = plain_words(texts)
         found = [seeds(self.words, self.first, m) for m in MASKS]
+        short = np.diff(self.first) < SHORT
+        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
+        for mask in self.masks[len(MASKS) :]:
+            hashes, begin = seeds(self.words, self.first, mask)
+            inside = short[owners(self.first)[begin]]
+            found.append((hashes[inside], begin[inside]))
         hashes, places = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order]
@@ -71,7 +83,7 @@ class Passages:
         every text with every item."""
         words, first = plain_words(texts)
         pairs = []
-        for mask in MASKS:
+        for mask in self.masks:
             hashes, begin = seeds(words, first, mask)
             maybe = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)])
             low = np.searchsorted(self.hashes, hashes[maybe], "left")
@@ -87,7 +99,7 @@ class Passages:
             start = max(self.first[k], first[t] - shift)
             end = min(self.first[k + 1], first[t + 1] - shift)
             equal = self.words[start:end] == words[start + shift : end + shift]
-            begin, length, same = best_stretch(equal, min_equal)
+            begin, length, same = longest_stretch(equal, min_equal)
             if length >= min(min_words, min_equal * (self.first[k + 1] - self.first[k])):
                 found = (same, int(start + shift + begin - first[t]), length)
                 best[t, k] = max(best.get((t, k), found), found)
@@ -95,15 +107,19 @@ class Passages:
             yield int(t), int(self.ids[k]), begin, length, same
 
 
-def best_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int, int]:
-    """Start, length and equal words of the stretch that scores highest when equal
-    words gain and others cost, so that at least ``min_equal`` of it is equal."""
-    score = np.where(equal, 1 - min_equal, -min_equal)
-    sums = np.concatenate([[0], np.cumsum(score)])
-    gain = sums - np.minimum.accumulate(sums)
-    end = int(gain.argmax())
-    start = int(sums[: end + 1].argmin())
-    return start, end - start, int(equal[start:end].sum())
+def longest_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int, int]:
+    """Start, length and equal words of the longest stretch that begins and ends with an
+    equal word and of which at least ``min_equal`` is equal."""
+    at = np.flatnonzero(equal)
+    if not len(at):
+        return 0, 0, 0
+    # The stretch from equal word i to j counts if score[i] <= score[j] + 1 - min_equal.
+    score = np.arange(len(at)) - min_equal * at
+    lowest = np.minimum.accumulate(score)
+    begin = np.searchsorted(-lowest, min_equal - 1 - score - 1e-9)
+    length = at - at[begin] + 1
+    end = int(length.argmax())
+    return int(at[begin[end]]), int(length[end]), end - int(begin[end]) + 1
 
 
 def find_overlaps(
@@ -112,8 +128,9 @@ def find_overlaps(
     """One row per document and benchmark item that overlap: ``doc_id``, ``item_id``,
     the first word in the document, the length in words and how many are equal.
 
-    An overlap counts from ``min_words`` words on, or from ``min_equal`` of an item
-    with fewer, and at least ``min_equal`` of its words are equal. Items of fewer
+    An overlap begins and ends with an equal word, and at least ``min_equal`` of its
+    words are equal. It counts from ``min_words`` words on, or from ``min_equal`` of the
+    item's words if that is less. Items of fewer
     than five words, and null or empty texts, overlap nothing. The benchmark is
     compared in blocks of about BLOCK_BYTES, so any size of it fits in memory; each
     block reads the documents once.

@@ -159,6 +159,18 @@ def test_documents_keep_their_tokens(docs, empty):
     assert packing.packed_documents(docs, tokenizer_path()).count() >= docs.count()
 
 
+def test_a_million_blanks_are_encoded():
+    from tillflow.llm.tokens import encoder, tokenizer_path
+
+    encode = encoder(tokenizer_path())
+    # One id for each blank, or for two line breaks; the last one stands by itself or with b.
+    for blank, per in ((b" ", 1), (b"\n", 2)):
+        before, one, *_, last, end = encode([b"a" + 5 * blank + b"b"])[0].tolist()
+        ids, first = encode([b"a" + 1_100_001 * blank + b"b", b"a"])
+        assert ids.tolist() == [before, *[one] * (1_100_000 // per - (per == 1)), last, end, before]
+        assert first.tolist() == [0, len(ids) - 1, len(ids)]
+
+
 def test_rollup_adds_revises_deletes_and_ignores_replays(spark, scratch):
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, tokenizer string, n_tokens long")
     first = rows(("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", None))

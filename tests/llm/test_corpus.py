@@ -171,6 +171,19 @@ def test_a_million_blanks_are_encoded():
         assert first.tolist() == [0, len(ids) - 1, len(ids)]
 
 
+def test_the_end_mark_is_one_id():
+    from tokenizers import Tokenizer
+
+    from tillflow.llm.tokens import encoder, tokenizer_path
+
+    # Made up for this test.
+    texts = ["one<|endoftext|>", "<|endoftext|><|endoftext|> two\n\n<|endoftext|>x", "<|endoftext", "<|fim_prefix|>"]
+    ids, first = encoder(tokenizer_path())([t.encode() for t in texts])
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert (ids == 50256).sum() == 4
+
+
 def test_rollup_adds_revises_deletes_and_ignores_replays(spark, scratch):
     rows = lambda *r: spark.createDataFrame(r, "source string, lang string, tokenizer string, n_tokens long")
     first = rows(("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", None))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.config import fresh_dir
 
@@ -23,6 +24,11 @@ def unpacked(frame: DataFrame, **added: Column) -> DataFrame:
     )
 
 
+def with_fields(fields: list[T.StructField], added: str) -> T.StructType:
+    """A schema of ``fields`` and of those that ``added`` declares in SQL."""
+    return T.StructType([*fields, *T.StructType.fromDDL(added).fields])
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written to the shared folder and read again. Like a checkpoint it cuts
     the lineage, but compressed columns take a fraction of the disk."""

@@ -111,12 +111,12 @@ def owners(firsts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
 
 
-def text_runs(column: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of an Arrow column (null: empty) in runs of about RUN_BYTES."""
+def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[list[bytes]]:
+    """The texts of an Arrow column (null: empty) in runs of about ``run_bytes``."""
     run, size = [], 0
     for value in column.cast(pa.large_binary()):
         text = value.as_py() or b""
-        if run and size + len(text) > RUN_BYTES:
+        if run and size + len(text) > run_bytes:
             yield run
             run, size = [], 0
         run.append(text)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow import jobs
 from tillflow.plans import deliveries, files, reports, store
 from tillflow.schema import REVENUE_REPORT_SCHEMA
+from tillflow.sinks import jdbc
 from tillflow.sinks.csv_reports import read_report, write_report
 from tillflow.sources import tables
 from tests.oracle import assert_matches, rows_of
@@ -83,8 +84,7 @@ def test_merge_is_order_independent_and_empties_partitions(spark, sf001, scratch
     # newest versions first, then the older ones: the older ones must not win
     newest = __import__("tillflow.sources.landing", fromlist=["x"]).latest_versions(landing.filter(F.col("file_name").endswith(".csv")))
     store.merge_deliveries(spark, path, newest)
-    again = store.merge_deliveries(spark, path, landing)
-    assert again.applied == 0
+    assert store.merge_deliveries(spark, path, landing) == 0
     assert_matches(
         store.store_lines(spark, path).select(
             "order_id", "product_id", "product_name", "amount", "price", "discount", "source_file"
@@ -107,8 +107,8 @@ def test_header_only_redelivery_empties_its_month(spark, scratch):
         [("Shop-1-20210105-06.csv", datetime.datetime(2022, 1, 3), "OrderID,ProductID,ProductName,Amount,Price,Discount\n")],
         "file_name string, arrived_at timestamp_ntz, body string",
     )
-    result = store.merge_deliveries(spark, path, versions)
-    assert result.applied == 1 and result.touched_months == [202101]
+    assert store.merge_deliveries(spark, path, versions, load="one") == 1
+    assert [r["year_month"] for r in store.touched_months(spark, path, "one").collect()] == [202101]
     assert store.store_lines(spark, path).count() == 0
 
 
@@ -130,3 +130,35 @@ def test_jdbc_overwrite_append_and_export(spark, sf001, scratch):
     assert status["top_products_by_month"].status == "failed" and status["top_products_by_month"].row_count is None
     assert [s.status for t, s in sorted(status.items()) if t != "top_products_by_month"] == ["ok", "ok", "ok"]
     assert status["revenue_product"].row_count == reports.revenue_by_product(tables.pos_lines(spark, sf001)).count()
+
+
+def test_a_failed_report_leaves_the_old_one(spark, scratch):
+    path = os.path.join(scratch, "report")
+    old = spark.createDataFrame([(1, "Tea", 5)], REVENUE_REPORT_SCHEMA)
+    write_report(old, path)
+    broken = spark.range(8, numPartitions=8).selectExpr(
+        "id product_id", "'x' product_name", "if(id = 7, raise_error('made to fail'), id) total_revenue"
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        write_report(broken, path)
+    assert read_report(spark, path, REVENUE_REPORT_SCHEMA).collect() == old.collect()
+    assert os.listdir(scratch) == ["report"]
+
+
+def test_failed_and_repeated_database_writes(spark):
+    url, props = jobs.in_process_database("writes")
+    held = lambda: sorted(r["n"] for r in jdbc.read_jdbc(spark, url, "numbers", props).collect())
+    rows = lambda *n: spark.createDataFrame([(i,) for i in n], "n long")
+    jdbc.replace_table(rows(1, 2), url, "numbers", props)
+    broken = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('made to fail'), id) n")
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc.replace_table(broken, url, "numbers", props)
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc.append_once(broken, url, "numbers", props, "a")
+    assert held() == [1, 2]
+    assert jdbc.append_once(rows(3, 3), url, "numbers", props, "a")
+    assert not jdbc.append_once(rows(3, 3), url, "numbers", props, "a")
+    assert jdbc.append_once(rows(3), url, "numbers", props, "b")
+    assert held() == [1, 2, 3, 3, 3]
+    jdbc.replace_table(rows(), url, "numbers", props)
+    assert held() == []

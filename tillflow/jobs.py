@@ -11,13 +11,13 @@ Run one from the command line with ``python -m tillflow <query> <data_dir>``.
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.config import fresh_dir
 from tillflow.plans import assortment, calendar, clean, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
 from tillflow.plans import products as product_plans
-from tillflow.plans import deliveries, export, files, restatements, store
+from tillflow.plans import deliveries, export, files, loads, restatements, store
 from tillflow.operators.reconcile import reconcile
 from tillflow.operators.topk import product_order
 from tillflow.schema import (
@@ -28,7 +28,7 @@ from tillflow.schema import (
     UNITS_REPORT_SCHEMA,
 )
 from tillflow.sinks.csv_reports import read_report, write_report
-from tillflow.sinks.jdbc import read_jdbc, write_jdbc
+from tillflow.sinks.jdbc import append_once, read_jdbc, replace_table
 from tillflow.streaming import sales_stream as live
 from tillflow.sources import tables
 
@@ -504,36 +504,32 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str, url: str | None = None, p
         url, properties = in_process_database("jdbc_overwrite")
     report = reports.revenue_per_product(tables.pos_lines(spark, data_dir))
     for _ in range(2):
-        write_jdbc(report, url, "revenue_product", "overwrite", properties)
+        replace_table(report, url, "revenue_product", properties)
     return read_jdbc(spark, url, "revenue_product", properties)
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
-    """Replace table top_products_all_time with the top five, then append a literal row."""
+    """Replace table top_products_all_time with the top five, then append a literal row;
+    repeating the append adds nothing."""
     if url is None:
         url, properties = in_process_database("jdbc_append")
     report = reports.top_products(tables.pos_lines(spark, data_dir), 5)
-    write_jdbc(report, url, "top_products_all_time", "overwrite", properties)
+    replace_table(report, url, "top_products_all_time", properties)
     literal = spark.createDataFrame([(1, "Test Product", 999)], UNITS_REPORT_SCHEMA)
-    write_jdbc(literal, url, "top_products_all_time", "append", properties)
+    for _ in range(2):
+        append_once(literal, url, "top_products_all_time", properties, key="test product")
     return read_jdbc(spark, url, "top_products_all_time", properties)
 
 
 def store_four_reports(spark: SparkSession, sales: DataFrame, root: str) -> list[tuple[str, str, object]]:
     """Build and store the four published reports; return (path, table, schema) entries."""
-    entries = [
-        (reports.top_products(sales, 5), "top_products", "top_products_all_time", UNITS_REPORT_SCHEMA),
-        (reports.top_products_in_month(sales, 5, 202101), "top_products_in_month", "top_products_by_month",
-         UNITS_REPORT_SCHEMA),
-        (reports.revenue_by_product(sales), "revenue_by_product", "revenue_product", REVENUE_REPORT_SCHEMA),
-        (reports.revenue_by_shop(sales, 202101), "revenue_by_shop", "revenue_by_shop", SHOP_REPORT_SCHEMA),
-    ]
-    out = []
-    for df, name, table, schema in entries:
-        path = f"{root}/{name}"
-        write_report(df, path)
-        out.append((path, table, schema))
-    return out
+    built = {
+        "top_products": reports.top_products(sales, 5),
+        "top_products_in_month": reports.top_products_in_month(sales, 5, 202101),
+        "revenue_by_product": reports.revenue_by_product(sales),
+        "revenue_by_shop": reports.revenue_by_shop(sales, 202101),
+    }
+    return [(write_report(built[name], f"{root}/{name}"), *entry) for name, entry in export.REPORTS.items()]
 
 
 def export_reports(
@@ -544,29 +540,19 @@ def export_reports(
         url, properties = in_process_database("export_reports")
     root = out or fresh_dir(spark, "export_reports")
     entries = store_four_reports(spark, tables.pos_lines(spark, data_dir), root)
-    return export.export_reports(spark, entries, url, properties)
+    return export.export_reports(spark, entries, url, properties).drop("total")
 
 
 # --- streams over the sales lines -------------------------------------------
 
 
-def _table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stream's output table, or an empty one when no batch wrote rows."""
-    if live._exists(spark, path):
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
-
-
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Revenue per shop and sale hour, kept up to date as the sales lines stream in."""
     out = out or fresh_dir(spark, "stream_hourly_revenue")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
     live.hourly_revenue_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
-    table = _table_or_empty(
-        spark, f"{out}/table", "shop_id bigint, sale_hour timestamp_ntz, lines bigint, revenue bigint"
+    table = loads.stored_rows(
+        spark, f"{out}/table", StructType.fromDDL("shop_id bigint, sale_hour timestamp_ntz, lines bigint, revenue bigint")
     )
     return table.select("shop_id", "sale_hour", "lines", "revenue")
 
@@ -576,7 +562,7 @@ def stream_shop_month_upsert(spark: SparkSession, data_dir: str, out: str | None
     out = out or fresh_dir(spark, "stream_shop_month_upsert")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
     live.shop_month_upsert_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
-    table = _table_or_empty(spark, f"{out}/table", "shop_id bigint, year_month int, lines bigint, revenue bigint")
+    table = loads.stored_rows(spark, f"{out}/table", StructType.fromDDL("shop_id bigint, year_month int, lines bigint, revenue bigint"))
     return table.select("shop_id", "year_month", "lines", F.col("revenue").alias("shop_revenue"))
 
 
@@ -585,7 +571,7 @@ def stream_top_products(spark: SparkSession, data_dir: str, k: int = 5, out: str
     out = out or fresh_dir(spark, "stream_top_products")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
     live.top_products_stream(stream, f"{out}/table", f"{out}/checkpoint", k)
-    table = _table_or_empty(spark, f"{out}/table", "product_id bigint, product_name string, total_amount bigint")
+    table = loads.stored_rows(spark, f"{out}/table", StructType.fromDDL("product_id bigint, product_name string, total_amount bigint"))
     return table.select("product_id", "product_name", "total_amount")
 
 
@@ -594,5 +580,5 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or fresh_dir(spark, "stream_dedupe_lines")
     stream = live.sales_stream(spark, data_dir, glob="pos_lines.parquet")
     live.dedupe_stream(spark, stream, f"{out}/table", f"{out}/checkpoint")
-    table = _table_or_empty(spark, f"{out}/table", STORE_SCHEMA)
+    table = loads.stored_rows(spark, f"{out}/table", STORE_SCHEMA)
     return table.select(*STORE_COLUMNS)

@@ -52,36 +52,32 @@ def _versions(df: DataFrame) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, landing_dir: str, glob: str = SALES_GLOB) -> DataFrame:
-    """Every file version in the landing directory: file_name, arrived_at, modified_at, body."""
-    df = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .schema(_LANDING_SCHEMA)
-        .load(landing_dir)
-    )
-    return _versions(df)
-
-
 def landing_stream(
-    spark: SparkSession, landing_dir: str, max_files: int | None = None, glob: str = SALES_GLOB
+    spark: SparkSession,
+    landing_dir: str,
+    max_files: int | None = None,
+    max_bytes: int | str | None = None,
+    archive: str | None = None,
+    glob: str = SALES_GLOB,
 ) -> DataFrame:
     """The landing directory as a stream of file versions, with a declared schema.
 
     No version is skipped for an old modification time (``maxFileAge`` is a
-    century, so it reaches back past files dated 1970). ``max_files`` bounds the files per micro-batch.
+    century, so it reaches back past files dated 1970). ``max_files`` or ``max_bytes`` bounds a
+    micro-batch. Files go to the folder ``archive``, if given, once the batch after theirs
+    begins, so that the landing directory stays quick to list.
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .option("maxFileAge", "36500d")
-        .schema(_LANDING_SCHEMA)
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return _versions(reader.load(landing_dir))
+    options = {
+        "wholetext": "true",
+        "pathGlobFilter": glob,
+        "maxFileAge": "36500d",
+        "maxFilesPerTrigger": max_files,
+        "maxBytesPerTrigger": max_bytes,
+        "cleanSource": "archive" if archive else None,
+        "sourceArchiveDir": archive,
+    }
+    given = {name: str(value) for name, value in options.items() if value is not None}
+    return _versions(spark.readStream.format("text").options(**given).schema(_LANDING_SCHEMA).load(landing_dir))
 
 
 def clean_lines(body: Column) -> Column:
@@ -99,19 +95,13 @@ def with_line_arrays(versions: DataFrame) -> DataFrame:
     )
 
 
-def version_lines(versions: DataFrame, header_anywhere: bool = False) -> DataFrame:
+def version_lines(versions: DataFrame) -> DataFrame:
     """One row per data line of each version: the six typed fields, the version's
-    other columns (without the body) and ``line_no`` (1-based among clean lines).
-
-    With ``header_anywhere`` every line equal to the header is dropped, not only the first.
-    """
+    other columns (without the body) and ``line_no`` (1-based among clean lines)."""
     keep = [c for c in versions.columns if c != "body"]
     arr = with_line_arrays(versions)
     exploded = arr.select(*keep, "has_header", F.posexplode("_lines").alias("_pos", "_line"))
-    if header_anywhere:
-        exploded = exploded.filter(F.col("_line") != F.lit(SALES_HEADER))
-    else:
-        exploded = exploded.filter(~(F.col("has_header") & (F.col("_pos") == 0)))
+    exploded = exploded.filter(~(F.col("has_header") & (F.col("_pos") == 0)))
     return exploded.select(*keep, (F.col("_pos") + 1).alias("line_no"), *parse_line_fields(F.col("_line")))
 
 

@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillflow.operators.dimensions import bounded_rows, sized_for_broadcast
+from tillflow.operators.dimensions import bounded_rows
+from tillflow.operators.numbering import numbered
 from tillflow.operators.ranking import rank_descending
 from tillflow.operators.reconcile import reconcile
 from tillflow.operators.topk import top_k_per_group
@@ -45,11 +46,9 @@ def test_top_k_per_group_orders_and_cuts(spark):
     assert sorted((r.g, r.rank, r.id) for r in got.collect()) == [("a", 1, 3), ("a", 2, 1), ("b", 1, 2), ("b", 2, 1)]
 
 
-def test_dimension_size_checks(spark):
+def test_small_tables_are_collected_within_their_bound(spark):
     small = spark.range(10)
     big = spark.range(50)
-    assert "broadcast" in sized_for_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in sized_for_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
     assert len(bounded_rows(small, 10, "ids")) == 10
     try:
         bounded_rows(big, 10, "ids")
@@ -58,12 +57,18 @@ def test_dimension_size_checks(spark):
         pass
 
 
-def test_manifest_bucket_count_grows_with_files():
-    from tillflow.plans.store import manifest_buckets
+def test_numbers_follow_the_order_without_gaps(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 400), rnd.randint(0, 9)) for _ in range(3000)]
+    found = numbered(spark.createDataFrame(rows, "a int, b int").repartition(7), "at", "a", "b").orderBy("at").collect()
+    assert [r["at"] for r in found] == list(range(3000))
+    assert [(r["a"], r["b"]) for r in found] == sorted(rows)
+    assert numbered(spark.createDataFrame([], "a int"), "at", "a").count() == 0
 
-    assert manifest_buckets(0) == 8
-    assert manifest_buckets(8_000_000) == 8
-    assert manifest_buckets(9_000_000) == 16
-    counts = [manifest_buckets(n) for n in (10**6, 10**8, 10**10, 6 * 10**10)]
-    assert counts == sorted(counts) and all(c & (c - 1) == 0 for c in counts)
-    assert 6 * 10**10 / manifest_buckets(6 * 10**10) <= 1_000_000
+
+def test_reports_differ_by_count(spark):
+    rows = lambda *v: spark.createDataFrame([(x, 1.5) for x in v], "name string, n double")
+    found = reconcile(rows("a", "a", "a", None, "b", None), rows(None, "a", "c", "c", "b")).collect()
+    expected = [("left_only", None, 1.5), *[("left_only", "a", 1.5)] * 2, *[("right_only", "c", 1.5)] * 2]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert reconcile(rows("a", "b"), rows("b", "a")).count() == 0

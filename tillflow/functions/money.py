@@ -13,7 +13,3 @@ def line_revenue(amount="amount", price="price", discount="discount") -> Column:
     p = F.col(price) if isinstance(price, str) else price
     d = F.col(discount) if isinstance(discount, str) else discount
     return a.cast("long") * p.cast("long") - d.cast("long")
-
-
-def with_revenue(df: DataFrame, name: str = "revenue") -> DataFrame:
-    return df.withColumn(name, line_revenue())

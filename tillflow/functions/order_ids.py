@@ -102,16 +102,4 @@ def fixed_offset_shop(order_id="order_id") -> Column:
     """Shop as the legacy reports cut it: two leading characters for a 16-character
     id, otherwise one."""
     s = _col(order_id).cast("string")
-    return F.when(F.length(s) == 16, F.substring(s, 1, 2)).otherwise(F.substring(s, 1, 1)).cast("long")
-
-
-def with_decoded(df: DataFrame, order_id: str = "order_id") -> DataFrame:
-    """Add shop_id, year_month and sale_hour decoded from the order id.
-
-    A stored ``year_month`` column (the store's partition column) is kept as it is,
-    so filters on it prune partitions instead of recomputing the month per row.
-    """
-    cols = {"shop_id": decoded_shop(order_id), "sale_hour": decoded_sale_hour(order_id)}
-    if "year_month" not in df.columns:
-        cols["year_month"] = decoded_year_month(order_id)
-    return df.withColumns(cols)
+    return F.when(F.length(s) == 16, F.substring(s, 1, 2)).otherwise(F.substring(s, 1, 1)).try_cast("long")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from tillflow.functions.money import line_revenue
 from tillflow.functions.names import file_hour, file_shop
 from tillflow.functions.order_ids import decodable, decoded_sale_hour, decoded_shop, decoded_year_month
-from tillflow.operators.dimensions import sized_for_broadcast
 from tillflow.schema import LINE_COLUMNS, SHOP_FACTOR, STORE_COLUMNS
 
 
@@ -45,9 +44,7 @@ def quarantine_reason():
 
 def validate_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines breaking each rule; all four rules are always listed."""
-    catalogue = sized_for_broadcast(
-        products.select("product_id", F.col("list_price"), F.lit(True).alias("_known"))
-    )
+    catalogue = products.select("product_id", F.col("list_price"), F.lit(True).alias("_known"))
     rows = sales.join(catalogue, "product_id", "left")
     counts = rows.agg(
         F.count(F.when(missing_value(), True)).alias("missing_value"),
@@ -128,7 +125,7 @@ def product_name_variants(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", "product_name")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    catalogue = sized_for_broadcast(products.select("product_id", F.col("product_name").alias("catalogue_name")))
+    catalogue = products.select("product_id", F.col("product_name").alias("catalogue_name"))
     variants = spellings.join(catalogue, "product_id").filter(F.col("product_name") != F.col("catalogue_name"))
     same = cleaned_name(F.col("product_name")) == cleaned_name(F.col("catalogue_name"))
     return variants.select("product_id", "product_name", "catalogue_name", "lines", same.alias("same_after_cleanup"))
@@ -136,7 +133,7 @@ def product_name_variants(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def price_mismatch_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose unit price differs from the catalogue list price (known products only)."""
-    catalogue = sized_for_broadcast(products.select("product_id", "list_price"))
+    catalogue = products.select("product_id", "list_price")
     return (
         sales.filter(F.col("price").isNotNull())
         .join(catalogue, "product_id")
@@ -147,7 +144,7 @@ def price_mismatch_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def retired_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines dated before their product's launch or after its retirement."""
-    catalogue = sized_for_broadcast(products.select("product_id", "launched_on", "retired_on"))
+    catalogue = products.select("product_id", "launched_on", "retired_on")
     rows = sales.withColumn("sale_hour", decoded_sale_hour()).filter(F.col("sale_hour").isNotNull())
     day = F.to_date("sale_hour")
     return (

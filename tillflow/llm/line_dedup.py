@@ -12,6 +12,9 @@ from tillflow.llm.frames import packed, unpacked
 from tillflow.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
+#: So many of the commonest lines are joined by broadcast; any other line is rarer than
+#: one in as many.
+COMMON = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,14 +61,23 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -
         .select("id", "version", "pos", fold_case(F.col("bare")).alias("key"))
         .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
+    # Two documents hold a line if its smallest and largest ids differ, which is known
+    # before the shuffle for most of its rows.
+    many = F.max("id") != F.min("id") if min_docs == 2 else F.count_distinct("id") >= min_docs
     shared = (
         keyed.groupBy("h1", "h2")
-        .agg(F.count_distinct("id").alias("n_docs"), F.min("id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
+        .agg(F.count("*").alias("n"), F.min("id").alias("keeper"), many.alias("many"))
+        .where("many")
+        .select("h1", "h2", "n", "keeper")
+    )
+    common = shared.orderBy(F.desc("n"), "h1", "h2").limit(COMMON).select("h1", "h2", F.col("keeper").alias("first"))
+    # Rows of common lines have their answer and are dealt by chance in the next join.
+    sought = keyed.join(F.broadcast(common), ["h1", "h2"], "left").withColumn(
+        "h1", F.when(F.col("first").isNull(), F.col("h1")).otherwise(F.xxhash64("id", "pos"))
     )
     drops = (
-        keyed.join(shared, ["h1", "h2"])
-        .where(F.col("id") != F.col("keeper"))
+        sought.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"], "left")
+        .where(F.col("id") != F.coalesce("first", "keeper"))
         .groupBy("id", "version")
         .agg(F.collect_set("pos").alias("drops"))
     )

@@ -23,11 +23,6 @@ FOLDS = 5
 #: Lengths in bytes of the beginnings of words that count beside whole words.
 PREFIXES = [4, 5, 6, 8]
 
-#: Words that tell which kind of toxicity a document labelled toxic shows. They
-#: only name categories for training; the models choose their own words.
-INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
-CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
-
 
 class ToxicityChain(NamedTuple):
     categories: list[str]
@@ -80,21 +75,45 @@ def word_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(parts).view(np.int64), np.concatenate(places).view(np.int64), np.concatenate(texts_of)
 
 
+def hits(texts: list[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts hold one of the sorted word parts: the text, the part's number, and the
+    place (as :func:`word_parts` hashes it)."""
+    parts, places, text = word_parts(texts)
+    if not len(words):
+        return text[:0], text[:0], places[:0]
+    sieve = np.zeros(1 << 16, bool)
+    sieve[words & 0xFFFF] = True
+    maybe = sieve[parts & 0xFFFF]
+    parts, places, text = parts[maybe], places[maybe], text[maybe]
+    at = np.minimum(np.searchsorted(words, parts), len(words) - 1)
+    hit = words[at] == parts
+    return text[hit], at[hit], places[hit]
+
+
 def presence(texts: list[bytes], words: np.ndarray) -> np.ndarray:
     """Which of the sorted word parts each text holds, 0 or 1."""
     out = np.zeros((len(texts), len(words)))
-    if len(words):
-        parts, _, text = word_parts(texts)
-        sieve = np.zeros(1 << 16, bool)
-        sieve[words & 0xFFFF] = True
-        maybe = sieve[parts & 0xFFFF]
-        parts, text = parts[maybe], text[maybe]
-        at = np.minimum(np.searchsorted(words, parts), len(words) - 1)
-        hit = words[at] == parts
-        out[text[hit], at[hit]] = 1
+    text, at, _ = hits(texts, words)
+    out[text, at] = 1
     return out
 
 
+def with_severity(docs: DataFrame, n_words: int = 96) -> DataFrame:
+    """Labelled documents (``text`` and ``toxic``, 0 or 1) with ``severe``: 1 for toxic ones that
+    hold more of the words which tell toxic documents from others than the middle one
+    of them does. So this kind is learned from the toxic documents of any language."""
+    words = telling_words(docs, ["toxic"], n_words)
+
+    def measure(run: list[bytes]) -> dict:
+        text, _, places = hits(run, words)
+        found = np.unique(np.stack([text, places]), axis=1)[0]
+        return {"severe": np.bincount(found, minlength=len(run)).astype(np.int32)}
+
+    counted = measured(docs, T.StructType([T.StructField("severe", T.IntegerType())]), measure)
+    middle = counted.where("toxic = 1").agg(F.percentile_approx("severe", 0.5)).first()[0]
+    return counted.withColumn("severe", F.coalesce((F.col("severe") > F.lit(middle)) & (F.col("toxic") == 1), F.lit(False)).cast("int"))
+
+
 def telling_words(docs: DataFrame, categories: list[str], n_words: int) -> np.ndarray:
     """The word parts whose presence says most about each category, by the
     chi-squared statistic over the documents given. Documents that have one between
@@ -166,24 +185,23 @@ def fit_chain(docs: DataFrame, categories: list[str], n_words: int = 96) -> Toxi
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5, keep_text: bool = True) -> DataFrame:
     """``docs`` with a probability ``p_<category>`` for every category and ``toxic``,
-    true when the last category reaches ``threshold``. Columns of these names are
-    replaced. A null or empty text holds no word."""
+    true when the first category reaches ``threshold``. Columns of these names are
+    replaced. A null or empty text holds no word. Repeated rows are scored alike."""
     added = T.StructType(
         [T.StructField(f"p_{c}", T.DoubleType()) for c in chain.categories] + [T.StructField("toxic", T.BooleanType())]
     )
 
     def measure(run: list[bytes]) -> dict:
         p = chain.probabilities(presence(run, chain.words))
-        return {f"p_{c}": p[:, i] for i, c in enumerate(chain.categories)} | {"toxic": p[:, -1] >= threshold}
+        return {f"p_{c}": p[:, i] for i, c in enumerate(chain.categories)} | {"toxic": p[:, 0] >= threshold}
 
     return measured(docs, added, measure, keep_text)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities of insult, contempt and toxicity for every document."""
+    """Probabilities of toxicity and of severe toxicity for every document."""
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = balanced(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "toxic")
-    shows = lambda words: (F.lower("text").rlike(rf"\b({'|'.join(words)})\b") & (F.col("toxic") == 1)).cast("int")
-    known = docs.join(F.broadcast(labels), "doc_id").withColumns({"insult": shows(INSULTS), "contempt": shows(CONTEMPT)})
-    return score_toxicity(docs, fit_chain(known, ["insult", "contempt", "toxic"]), keep_text=False)
+    known = with_severity(docs.join(F.broadcast(labels), "doc_id").checkpoint())
+    return score_toxicity(docs, fit_chain(known, ["toxic", "severe"]), keep_text=False)

@@ -35,3 +35,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, name)
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored_by(frame: DataFrame, name: str, column: str) -> DataFrame:
+    """As :func:`stored`, in as many parts as shuffles have, by ``column``: grouping by it later
+    moves no row again."""
+    spark = frame.sparkSession
+    path = fresh_dir(spark, name)
+    table = f"{name}_{path[-32:]}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.write.format("parquet").option("compression", "zstd").option("path", path)
+    writer.bucketBy(parts, column).saveAsTable(table)
+    return spark.table(table)

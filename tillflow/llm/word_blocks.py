@@ -49,13 +49,15 @@ class WordNumbers:
         return np.fromiter(map(self.numbers.__getitem__, words), np.uint32)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[str]]]:
-    """Runs of about BLOCK_BYTES of text: a number no other task uses, the rows, and
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[int, pa.RecordBatch, list[str]]]:
+    """Runs of about ``block_bytes`` of text: a number no other task uses, the rows, and
     their texts (null: empty)."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         done = 0
-        for texts in text_runs(batch.column("text"), BLOCK_BYTES):
+        for texts in text_runs(batch.column("text"), block_bytes):
             yield block, batch.slice(done, len(texts)), [t.decode("utf-8", "replace") for t in texts]
             done += len(texts)
             block += 1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow import jobs
-from tillflow.plans import estimates, generate, segments
+from tillflow.plans import coverage, deliveries, estimates, generate, segments
 from tillflow.sources import tables
 from tests.oracle import duck
 
@@ -166,3 +166,26 @@ def test_forecast_beats_flat_average_on_held_out_weeks(spark, sf01):
     err_model = np.mean([abs(r.forecast_units - actual.get((r.shop_id, r.slot_start), 0)) for r in rows])
     err_flat = np.mean([abs(flat - actual.get((r.shop_id, r.slot_start), 0)) for r in rows])
     assert err_model <= err_flat
+
+
+@pytest.mark.parametrize("data", ["sf01", "odd"])
+def test_missing_hours_are_close_to_late_deliveries(spark, request, data):
+    d = request.getfixturevalue(data)
+    got = {(r.shop_id, r.slot_start): r.revenue_estimate for r in jobs.missing_hour_revenue(spark, d).collect()}
+    con = duck(d)
+    missing = con.sql(coverage.MISSING_SHOP_HOURS_DUCKDB).fetchall()
+    assert sorted(got) == sorted(missing) and all(0 <= v < math.inf for v in got.values())
+    late = con.sql(f"""
+        WITH {deliveries.PARSED_LANDING_DUCKDB}, {deliveries.LATEST_SALES_VERSIONS_DUCKDB}
+        SELECT file_name, SUM(amount * price - discount)::DOUBLE FROM typed_lines SEMI JOIN latest USING (file_name, arrived_at)
+        GROUP BY 1""").fetchall()
+    actual = dict(late)
+    pairs = [(v, actual[f"Shop-{s}-{t:%Y%m%d-%H}.csv"]) for (s, t), v in got.items() if f"Shop-{s}-{t:%Y%m%d-%H}.csv" in actual]
+    guess, truth = np.array(pairs).T
+    assert len(pairs) >= 100
+    assert abs(guess.sum() / truth.sum() - 1) < 0.1 and np.abs(guess - truth).mean() < 0.3 * truth.mean()
+
+
+def test_missing_hours_of_a_store_without_sales(spark, sf001):
+    shops, sales = tables.shops(spark, sf001), tables.pos_lines(spark, sf001)
+    assert estimates.missing_hour_revenue(shops, sales.limit(0)).where("revenue_estimate != 0").count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillflow.config import fresh_dir
 from tillflow.plans import assortment, calendar, clean, coverage, decoding, estimates, generate, quality, reports, segments, shops as shop_plans
 from tillflow.plans import products as product_plans
-from tillflow.plans import deliveries, export, files, loads, restatements, store
+from tillflow.plans import daily_mart, deliveries, export, files, loads, receipts, recovery, restatements, store
 from tillflow.operators.reconcile import reconcile
 from tillflow.operators.topk import product_order
 from tillflow.schema import (
@@ -298,6 +298,45 @@ def clean_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return spark.read.parquet(f"{out}/clean")
 
 
+def receipt_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store one row per receipt with what was paid, where and when, and return the table."""
+    out = out or fresh_dir(spark, "receipt_totals")
+    judged = clean.with_reason(tables.pos_lines(spark, data_dir), tables.products(spark, data_dir))
+    lines = tables.read_table(spark, data_dir, "receipt_lines")
+    receipts.receipt_totals(lines, clean.clean_sales(judged)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def daily_sales_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the daily product sales of every shop, each hour taken from its last file, and the
+    unusable lines of these files with their reason; return the daily table."""
+    out = out or fresh_dir(spark, "daily_sales_mart")
+    lines = daily_mart.current_lines(tables.pos_lines(spark, data_dir), tables.landing_files(spark, data_dir))
+    judged = clean.with_reason(lines, tables.products(spark, data_dir))
+    daily_mart.daily_product_sales(clean.clean_sales(judged)).write.parquet(f"{out}/daily")
+    clean.rejected_lines(judged, lines.columns).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/daily")
+
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the clean table, add the rejected lines that the catalogue completes, and return
+    these. The others stay as they were in the quarantine, with what still rejects them."""
+    out = out or fresh_dir(spark, "recover_rejected_lines")
+    sales, catalogue = tables.pos_lines(spark, data_dir), tables.products(spark, data_dir)
+    judged = clean.with_reason(sales, catalogue)
+    good = clean.good_lines(judged)
+    clean.priced(good).write.parquet(f"{out}/clean")
+    rejected = clean.rejected_lines(judged, sales.columns)
+    fillable = F.col("reason").isin(*recovery.FILLABLE)
+    again = clean.with_reason(recovery.filled_lines(rejected.where(fillable), catalogue), catalogue)
+    clean.priced(clean.good_lines(again).subtract(good)).write.parquet(f"{out}/recovered")
+    left = again.where("reason is not null").select("stored.*", "reason")
+    rejected.where(~fillable).unionByName(left).write.parquet(f"{out}/quarantine")
+    recovered = spark.read.parquet(f"{out}/recovered")
+    recovered.write.mode("append").parquet(f"{out}/clean")
+    return recovered
+
+
 def refund_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that brought in nothing or less, per shop and product."""
     return assortment.refund_lines(tables.pos_lines(spark, data_dir))
@@ -434,6 +473,11 @@ def anomalous_shop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.anomalous_shop_hours(tables.pos_lines(spark, data_dir))
 
 
+def missing_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue of every opening hour whose sales file is missing."""
+    return estimates.missing_hour_revenue(tables.shops(spark, data_dir), tables.pos_lines(spark, data_dir))
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units forecast per shop and opening hour for the next two weeks."""
     return estimates.hourly_demand_forecast(tables.pos_lines(spark, data_dir), tables.shops(spark, data_dir))

@@ -162,3 +162,15 @@ def test_failed_and_repeated_database_writes(spark):
     assert held() == [1, 2, 3, 3, 3]
     jdbc.replace_table(rows(), url, "numbers", props)
     assert held() == []
+
+
+def test_sync_changes_only_what_differs(spark):
+    url, properties = jobs.in_process_database("sync")
+    days = lambda *rows: spark.createDataFrame(rows, "shop_id long, day string, revenue long")
+    sync = lambda df: {tuple(r) for r in jdbc.sync_table(df, url, "days", ["shop_id"], properties).collect()}
+    held = lambda: {tuple(r) for r in jdbc.read_jdbc(spark, url, "days", properties).collect()}
+    first, second = days((1, "a", 5), (2, "b", None), (3, "c", 7)), days((1, "a", 5), (2, "b", 4), (4, None, None))
+    assert len(sync(first)) == 3
+    assert sync(second) == {(2, ("b", None), ("b", 4)), (3, ("c", 7), None), (4, None, (None, None))}
+    assert held() == {(1, "a", 5), (2, "b", 4), (4, None, None)}
+    assert sync(second) == set()

@@ -126,6 +126,37 @@ def test_every_overlap_within_the_limits_is_found():
         assert found == {m for m in marks if qualifies(m, min(13, 0.8 * size))}
 
 
+def test_a_phrase_that_many_items_share_is_no_overlap(monkeypatch):
+    rng = random.Random(8)
+    phrase = words(rng, 7)
+    items = [f"{phrase} {words(rng, 30)}" for _ in range(400)]
+    texts = [f"{words(rng, 20)} {phrase} {words(rng, 20)}" for _ in range(200)]
+    texts[5], texts[90] = f"{words(rng, 9)} {items[3]}", f"{items[77]} {words(rng, 9)} {items[8]}"
+    passages = decontamination.Passages(list(range(400)), [t.encode() for t in items])
+    for portion in (decontamination.PORTION, 5000):
+        monkeypatch.setattr(decontamination, "PORTION", portion)
+        found = {(t, item, n) for t, item, _, n, _ in passages.overlaps([t.encode() for t in texts], 13, 0.8)}
+        assert found == {(5, 3, 37), (90, 77, 37), (90, 8, 37)}
+
+
+def test_columns_named_like_helpers_survive(spark):
+    rows = spark.createDataFrame([(1, "a" * 900, "x", 5)], "doc_id long, text string, SPANS string, n_bytes long")
+    (row,) = repeated_bytes.cut_repeats(rows).collect()
+    assert (row["SPANS"], row["n_bytes"], row["n_removed"], bytes(row["kept"])) == ("x", 900, 900, b"")
+
+
+def test_training_takes_long_documents_in_stretches(spark):
+    # One document of 30,000 lines among short ones.
+    rng = random.Random(3)
+    good, bad = "A plain line of words.", "### $$$ 999 &&&"
+    rows = [(i, "\n".join([bad if i % 2 else good] * rng.randint(3, 9)), 1 - i % 2) for i in range(40)]
+    rows.append((40, "\n".join([good] * 30_000), 1))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = line_labels.fit_line_field(frame, frame)
+    shares = {r["doc_id"]: r["content_share"] for r in line_labels.label_documents(frame, field).collect()}
+    assert all(shares[i] == quality for i, _, quality in rows)
+
+
 def test_packing_fills_sequences_without_overlap():
     rng = np.random.default_rng(2)
     lengths, many = np.unique(rng.integers(1, 1025, 5000), return_counts=True)

@@ -31,6 +31,9 @@ BLOCK_BYTES = 16 << 20
 
 SIEVE_BITS = 22
 
+#: Word pairs compared at a time, so that a phrase which many items share takes no more memory.
+PORTION = 1 << 21
+
 OVERLAP = T.StructType(
     [T.StructField("item_id", T.LongType())]
     + [T.StructField(name, T.IntegerType()) for name in ("start_word", "n_words", "n_equal")]
@@ -59,6 +62,16 @@ def seeds(words: np.ndarray, first: np.ndarray, mask: str) -> tuple[np.ndarray,
     return mixed(total[begin]), begin
 
 
+def portions(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The places of ``sizes``, in runs that add up to about ``limit``."""
+    return np.split(np.arange(len(sizes)), 1 + np.flatnonzero(np.diff(np.cumsum(sizes) // limit)))
+
+
+def counted(sizes: np.ndarray) -> np.ndarray:
+    """0 to n - 1 for each n of ``sizes``, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 class Passages:
     """The seeds of some benchmark items, sorted for lookup."""
 
@@ -82,30 +95,52 @@ class Passages:
         """(text, item id, first word, words, equal words) of the best overlap of
         every text with every item."""
         words, first = plain_words(texts)
-        pairs = []
+        hits = []
         for mask in self.masks:
             hashes, begin = seeds(words, first, mask)
             maybe = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)])
             low = np.searchsorted(self.hashes, hashes[maybe], "left")
             many = np.searchsorted(self.hashes, hashes[maybe], "right") - low
-            spread = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            pairs.append(np.stack([np.repeat(begin[maybe], many), self.places[np.repeat(low, many) + spread]]))
-        at, place = np.concatenate(pairs, axis=1)
-        text = np.searchsorted(first, at, "right") - 1
-        item = np.searchsorted(self.first, place, "right") - 1
+            hits.append(np.stack([begin[maybe], low, many])[:, many > 0])
+        hits = np.concatenate(hits, axis=1)
+        hits = hits[:, np.argsort(hits[0], kind="stable")]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for t, k, shift in np.unique(np.stack([text, item, at - place], axis=1), axis=0):
-            # Item and text side by side, as far as both reach.
-            start = max(self.first[k], first[t] - shift)
-            end = min(self.first[k + 1], first[t + 1] - shift)
-            equal = self.words[start:end] == words[start + shift : end + shift]
-            begin, length, same = longest_stretch(equal, min_equal)
-            if length >= min(min_words, min_equal * (self.first[k + 1] - self.first[k])):
-                found = (same, int(start + shift + begin - first[t]), length)
-                best[t, k] = max(best.get((t, k), found), found)
+        for part in portions(hits[2], PORTION // 16):
+            at, low, many = hits[:, part]
+            place = self.places[np.repeat(low, many) + counted(many)]
+            at = np.repeat(at, many)
+            text = np.searchsorted(first, at, "right") - 1
+            item = np.searchsorted(self.first, place, "right") - 1
+            sides = np.unique(np.stack([text, item, at - place], axis=1), axis=0)
+            for t, k, shift, start, end, need in self.promising(words, first, sides, min_words, min_equal):
+                equal = self.words[start:end] == words[start + shift : end + shift]
+                begin, length, same = longest_stretch(equal, min_equal)
+                if length >= need:
+                    found = (same, int(start + shift + begin - first[t]), length)
+                    best[t, k] = max(best.get((t, k), found), found)
         for (t, k), (same, begin, length) in best.items():
             yield int(t), int(self.ids[k]), begin, length, same
 
+    def promising(
+        self, words: np.ndarray, first: np.ndarray, sides: np.ndarray, min_words: int, min_equal: float
+    ) -> Iterator[tuple]:
+        """Of ``sides`` (text, item and shift between them) those with enough equal words for an
+        overlap, with the item's words to compare and the length that counts."""
+        text, item, shift = sides.T
+        # Item and text side by side, as far as both reach.
+        start = np.maximum(self.first[item], first[text] - shift)
+        end = np.minimum(self.first[item + 1], first[text + 1] - shift)
+        need = np.minimum(min_words, min_equal * (self.first[item + 1] - self.first[item]))
+        for part in portions(end - start, PORTION):
+            size = (end - start)[part]
+            if not len(part):
+                continue
+            known = np.repeat(start[part], size) + counted(size)
+            equal = self.words[known] == words[known + np.repeat(shift[part], size)]
+            same = np.add.reduceat(equal, np.cumsum(size) - size, dtype=np.int64)
+            for i in part[same >= min_equal * need[part] - 1e-6]:
+                yield int(text[i]), int(item[i]), shift[i], start[i], end[i], need[i]
+
 
 def longest_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int, int]:
     """Start, length and equal words of the longest stretch that begins and ends with an

@@ -19,6 +19,9 @@ from tillflow.llm.textbatch import (
 from tillflow.sources.tables import read_table
 
 WINDOW = 8
+
+#: Lines that training takes in a row; a longer document is several such stretches.
+STRETCH = 200
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -177,9 +180,13 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) ->
     if len({r["quality"] for r in rows}) < 2:
         bias = 1.0 if not rows or rows[0]["quality"] else -1.0
         return LineField(np.array([bias] + [0.0] * (width - 1)), np.zeros((2, 2)))
-    return train_field(
-        [np.array(r["features"]).reshape(-1, width) for r in rows], np.array([r["quality"] for r in rows])
-    )
+    stretches, qualities = [], []
+    for r in rows:
+        lines = np.array(r["features"]).reshape(-1, width)
+        parts = [lines[i : i + STRETCH] for i in range(0, len(lines), STRETCH)]
+        stretches += parts
+        qualities += [r["quality"]] * len(parts)
+    return train_field(stretches, np.array(qualities))
 
 
 def label_documents(

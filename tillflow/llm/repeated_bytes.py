@@ -158,10 +158,9 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     spans = repeated_spans(texts, length)
     joined = rows.join(spans, ["id", "version"], "left")
     whole = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
-    marked = unpacked(joined, text=F.col("doc.text"), kept=whole, spans=F.col("spans"))
+    marked = joined.select("doc", whole.alias("kept"), "spans")
     added = T.StructType([T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")])
-    kept = [f for f in marked.schema if f.name not in {"spans", *added.names}]
-    schema = T.StructType([*kept, *added.fields])
+    schema = T.StructType([marked.schema["doc"], marked.schema["kept"], *added.fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +182,7 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 [columns[f.name] if f.name in columns else batch.column(f.name) for f in schema], names=schema.names
             )
 
-    return marked.mapInArrow(cut, schema)
+    return unpacked(marked.mapInArrow(cut, schema), **{name: F.col(name) for name in ("kept", *added.names)})
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:

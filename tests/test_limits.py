@@ -20,6 +20,13 @@ def test_generated_sales_take_any_catalogue(spark):
     assert sold(products.limit(0)).count() == 0
 
 
+def test_generated_lines_are_never_broadcast(spark):
+    shops = spark.createDataFrame([(1,), (2,)], "shop_id long")
+    products = spark.range(40).selectExpr("id product_id", "repeat('p', 40) product_name", "10L list_price")
+    plan = generate.generate_sales(shops, products, days=2)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter, BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_lift_of_billions_of_receipts(spark):
     counts = spark.createDataFrame([(3 * 10**9, 4 * 10**9, 6 * 10**9, 8 * 10**9)], "both long, a long, b long, n long")
     assert counts.select(assortment.lift("both", "a", "b", "n")).first()[0] == 1.0

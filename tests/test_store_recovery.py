@@ -2,7 +2,7 @@ import shutil
 
 import pytest
 
-from tillflow.plans import store
+from tillflow.plans import loads, store
 
 
 def test_an_interrupted_replacement_is_finished(spark, scratch, monkeypatch):
@@ -22,3 +22,17 @@ def test_an_interrupted_replacement_is_finished(spark, scratch, monkeypatch):
     assert store.finish_interrupted(spark, table) == 1
     assert sorted(r["n"] for r in spark.read.parquet(table).collect()) == [1, 3, 5]
     assert store.finish_interrupted(spark, table) == 0
+
+
+def test_rows_of_a_large_load_are_not_shuffled_by_load(spark, scratch):
+    rows = spark.range(100).selectExpr("id n")
+    names = spark.sql("select 'a.csv' source_file, timestamp_ntz'2021-01-01 06:00:00' arrived_at, false replaces")
+    loads.add_load(scratch, "one", {"rows": rows}, names)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = loads.loaded_rows(spark, scratch, "rows", rows.schema)
+        assert found.count() == 100
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

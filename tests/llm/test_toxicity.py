@@ -56,3 +56,11 @@ def test_missing_labels_texts_and_repeats(spark, labelled):
     found = [(r["doc_id"], r["toxic"]) for r in toxicity.score_toxicity(odd, chain).collect()]
     assert sorted(found, key=str) == [(1, False), (2, False), (3, True), (4, True), (4, True), (None, False)]
     assert toxicity.score_toxicity(odd.limit(0), chain).count() == 0
+
+
+def test_toxic_words_tell_when_half_of_the_documents_are_toxic(labelled):
+    half = toxicity.balanced(labelled, "toxic", 100)
+    assert half.where("toxic = 1").count() == 100 == half.where("toxic = 0").count()
+    chain = toxicity.fit_chain(toxicity.with_severity(half), ["toxic", "severe"])
+    found = toxicity.score_toxicity(labelled, chain).collect()
+    assert all(r["toxic"] == (r["bad"] > 0) for r in found)

@@ -144,7 +144,9 @@ def telling_words(docs: DataFrame, categories: list[str], n_words: int) -> np.nd
         share = (size[category] or 0) / max(size["n"], 1)
         excess = F.col(category) - F.col("held") * share
         tells = excess * excess / (F.col("held") * (size["n"] + 1 - F.col("held")))
-        ranked = counts.where((F.col(category) >= 5) & (F.col(category) > 2 * share * F.col("held")))
+        # Odds, not shares: no word has twice the share of a category that half of the documents show.
+        more = F.col(category) * (1 - share) > 2 * share * (F.col("held") - F.col(category))
+        ranked = counts.where((F.col(category) >= 5) & more)
         chosen.update(r["parts"] for r in ranked.orderBy(F.desc(tells), "parts").limit(n_words).collect())
     return np.array(sorted(chosen), np.int64)
 

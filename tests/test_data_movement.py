@@ -32,3 +32,12 @@ def test_lines_stay_where_they_are_to_be_compared_with_their_file(sales):
     found = quality.order_file_mismatch(sales)
     assert "Exchange" not in plan(found)
     assert [r["order_id"] % 10**14 for r in found.collect()] == [20210105070001]
+
+
+def test_receipts_count_orders_and_products_without_copies_of_rows(spark, sales, judged):
+    orders = [r["order_id"] for r in sales.where("order_id is not null").distinct().collect()]
+    lines = spark.createDataFrame([(1, orders[0]), (1, orders[1]), (1, 5), (2, None)], "receipt_id long, order_id long")
+    found = receipts.receipt_totals(lines, clean.good_order_lines(judged))
+    assert "Expand" not in plan(found)
+    counts = {r["receipt_id"]: (r["order_ids"], r["missing_ids"], r["lines"], r["products"], r["units"]) for r in found.collect()}
+    assert counts == {1: (3, 1, 2, 1, 4), 2: (0, 0, 0, 0, None)}

@@ -28,6 +28,15 @@ def judged(spark, sales):
     return clean.with_reason(sales, spark.createDataFrame([(1, "Tea", "Drinks")], "product_id long, product_name string, category string"))
 
 
+def test_repeats_are_found_after_one_shuffle_and_not_before(sales, judged):
+    found = [quality.duplicate_lines(sales), quality.dedupe_lines(sales), clean.good_lines(judged)]
+    for lines in found:
+        assert "Aggregate" not in plan(lines).split(SHUFFLE, 1)[1]
+    assert [plan(lines).count(SHUFFLE) for lines in found[:2]] == [1, 1]
+    assert [r["copies"] for r in found[0].collect()] == [2]
+    assert [lines.count() for lines in found[1:]] == [3, 3]
+
+
 def test_lines_stay_where_they_are_to_be_compared_with_their_file(sales):
     found = quality.order_file_mismatch(sales)
     assert "Exchange" not in plan(found)

@@ -1,3 +1,5 @@
+import csv
+import datetime
 import os
 
 import pytest
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import jobs
 from tillflow.plans import deliveries, files, reports, store
-from tillflow.schema import REVENUE_REPORT_SCHEMA
+from tillflow.schema import REVENUE_REPORT_SCHEMA, SALES_HEADER, STORE_SCHEMA
 from tillflow.sinks import jdbc
 from tillflow.sinks.csv_reports import read_report, write_report
 from tillflow.sources import tables
@@ -44,6 +46,23 @@ def test_shop_hour_files(spark, sf001, scratch):
             assert fh.readline().rstrip("\n") == "OrderID,ProductID,ProductName,Amount,Price,Discount"
 
 
+def test_shop_hour_files_keep_values_and_replace_older_ones(spark, scratch):
+    # made-up lines: names with quotes, a comma and line breaks, one line twice, one id without an hour
+    first, other = 7 * 10**14 + 20210105060001, 12 * 10**14 + 20210105230001
+    names = ["Tea", "Tea", 'Say "hi", ok', "two\nlines", "a\rb", "", None]
+    at = datetime.datetime(2021, 1, 5, 8)
+    rows = [(first, 1, name, 2, None, 0, "f.csv", at) for name in names] + [(i, 1, " Tea ", 2, 10, 0, "f.csv", at) for i in (other, 5)]
+    path = os.path.join(scratch, "files")
+    files.write_shop_hour_files(spark.createDataFrame([(other + 10**14, *rows[0][1:])], STORE_SCHEMA), path)
+    files.write_shop_hour_files(spark.createDataFrame(rows, STORE_SCHEMA), path)
+    assert sorted(files.slot_line_counts(spark, path).collect()) == [("Shop-12-20210105-23", 1), ("Shop-7-20210105-06", 7)]
+    assert os.listdir(f"{path}/slot=Shop-7-20210105-06") == ["Shop-7-20210105-06.csv"]
+    with open(f"{path}/slot=Shop-7-20210105-06/Shop-7-20210105-06.csv", encoding="utf-8", newline="") as file:
+        header, *lines = csv.reader(file.read().replace("\r", "<CR>").splitlines(keepends=True))
+    assert ",".join(header) == SALES_HEADER
+    assert sorted(line[2] for line in lines) == sorted((name or "").replace("\r", "<CR>") for name in names)
+
+
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_compact_store_by_month(spark, request, data, scratch):
     d = request.getfixturevalue(data)

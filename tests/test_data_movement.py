@@ -3,8 +3,9 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillflow.plans import clean, quality, receipts
+from tillflow.plans import clean, daily_mart, quality, receipts
 from tillflow.schema import STORE_SCHEMA
 
 SHUFFLE = "Exchange hashpartitioning"
@@ -50,3 +51,15 @@ def test_receipts_count_orders_and_products_without_copies_of_rows(spark, sales,
     assert "Expand" not in plan(found)
     counts = {r["receipt_id"]: (r["order_ids"], r["missing_ids"], r["lines"], r["products"], r["units"]) for r in found.collect()}
     assert counts == {1: (3, 1, 2, 1, 4), 2: (0, 0, 0, 0, None)}
+
+
+def test_unusable_lines_are_found_before_they_are_looked_up_among_the_last_files(spark, sales):
+    # made-up lines of one hour: its older file has an unknown product too, but no longer counts
+    catalogue = spark.createDataFrame([(1, "Tea", "Drinks")], "product_id long, product_name string, category string")
+    newer = sales.limit(1).withColumns({"source_file": F.lit("Shop-7-20210105-06 (1).csv"), "loaded_at": F.lit(datetime.datetime(2021, 1, 6))})
+    stored = sales.unionByName(newer).withColumn("product_id", F.lit(2).cast("long"))
+    last = spark.createDataFrame([("Shop-7-20210105-06 (1).csv", False)], "source_file string, delivered boolean")
+    rejected = daily_mart.stored_lines(clean.rejected_lines(clean.with_reason(stored, catalogue), sales.columns), last)
+    assert [(r["source_file"], r["reason"]) for r in rejected.collect()] == [("Shop-7-20210105-06 (1).csv", "unknown_product")]
+    tree = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Join Inner") < tree.index("Join LeftOuter")

@@ -6,10 +6,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.llm import (
     decontamination, line_dedup, line_labels, packing, quality, repeated_bytes, sharding, simhash, token_rollup, toxicity,
 )
+from tillflow.operators import spreading
 
 SCHEMA = "doc_id long, text string, lang string, h1 int, rank string"
 
@@ -84,6 +87,26 @@ def test_repeated_strings_are_cut(docs, texts, empty):
     assert repeated_bytes.cut_repeats(empty).count() == 0
 
 
+def test_ranges_with_a_very_common_part_are_dealt_over_tasks(spark, monkeypatch):
+    # Made-up ranges that share their core: 4,000 copies of one, then 4,000 that differ.
+    monkeypatch.setattr(spreading, "COMMON", 100)
+    names = T.StructType.fromDDL(f"id long, version long, {repeated_bytes.RANGE}").names
+    copies = spark.range(4000).selectExpr("id", "0L", "id", "id", "id", "false", "7L", "7L").toDF(*names)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        repeated, _ = repeated_bytes.compare(copies)
+        _, rest = repeated_bytes.compare(copies.withColumn("whole", F.col("id")))
+        for found, task in ((repeated, F.spark_partition_id()), (rest, F.input_file_name())):
+            sizes = [r["count"] for r in found.groupBy(task).count().collect()]
+            assert sum(sizes) == 4000 and max(sizes) < 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_components_match_all_pairs(docs, texts, empty):
     rows = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     label = {i: i for i in rows}
